@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import category, facts, regional, royalties
+from ledgerspark.plans import books, category, facts, names, orders, regional, royalties
 from ledgerspark.session import materialize
 from ledgerspark.sources.tables import SourceTables
 
@@ -174,3 +174,128 @@ def royalty_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return royalties.royalty_reconciliation(
         t.title_sales, t.titles, author_earnings_total(spark, source)
     )
+
+
+# --- order analytics ---------------------------------------------------------
+
+
+def order_totals(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.order_totals(t.sales_orders, t.order_lines)
+
+
+def revenue_by_category_year(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.revenue_by_category_year(t.sales_orders, t.order_lines, t.products, t.categories)
+
+
+def category_revenue_yoy(spark: SparkSession, source: str) -> DataFrame:
+    return orders.category_revenue_yoy(revenue_by_category_year(spark, source))
+
+
+def category_revenue_pivot(spark: SparkSession, source: str) -> DataFrame:
+    return orders.category_revenue_pivot(revenue_by_category_year(spark, source))
+
+
+def top_products_per_category_year(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.top_products_per_category_year(
+        t.sales_orders, t.order_lines, t.products, t.categories
+    )
+
+
+def customer_category_spend(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.customer_category_spend(t.sales_orders, t.order_lines, t.products, t.categories)
+
+
+def product_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.product_sales_by_year(t.sales_orders, t.order_lines, t.products)
+
+
+def revenue_by_region_month(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.revenue_by_region_month(t.sales_orders, t.order_lines, _bridge(t)).select(
+        "region_id", "region_name", "month", "revenue", "orders"
+    )
+
+
+def employee_sales_ranking(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.employee_sales_ranking(t.sales_orders, t.order_lines, _bridge(t))
+
+
+def customer_order_summary(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.customer_order_summary(t.sales_orders, t.order_lines, t.customers)
+
+
+def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.customer_rfm_scores(customer_order_summary(spark, source), t.sales_orders)
+
+
+def customer_running_spend(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.customer_running_spend(t.sales_orders, t.order_lines)
+
+
+def customer_top_orders(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.customer_top_orders(t.sales_orders, t.order_lines)
+
+
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.customer_cohort_retention(t.sales_orders).select(
+        "cohort_month", "months_since", "active", "cohort_size"
+    )
+
+
+def shipping_delay_by_carrier_year(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.shipping_delay_by_carrier_year(t.sales_orders)
+
+
+def order_version_history(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.order_version_history(t.sales_orders)
+
+
+def late_order_versions(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return orders.late_order_versions(t.sales_orders)
+
+
+# --- names -----------------------------------------------------------------------
+
+
+def product_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    return names.product_name_variants(SourceTables(spark, source).products)
+
+
+def customer_namesakes(spark: SparkSession, source: str) -> DataFrame:
+    return names.customer_namesakes(SourceTables(spark, source).customers)
+
+
+# --- book sales ------------------------------------------------------------------
+
+
+def author_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return books.author_sales_by_year(t.title_sales, t.titles, t.title_authors, t.authors)
+
+
+def publisher_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return books.publisher_sales_by_year(t.title_sales, t.titles)
+
+
+def store_top_titles(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return books.store_top_titles(t.title_sales, t.titles)
+
+
+def payterms_summary(spark: SparkSession, source: str) -> DataFrame:
+    return books.payterms_summary(SourceTables(spark, source).title_sales)
