@@ -11,8 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import books, category, facts, names, orders, regional, royalties
+from ledgerspark.plans import (
+    books,
+    category,
+    estimates,
+    facts,
+    names,
+    orders,
+    quality,
+    regional,
+    royalties,
+)
 from ledgerspark.session import materialize
+from ledgerspark.sources.schemas import SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 
 
@@ -299,3 +310,57 @@ def store_top_titles(spark: SparkSession, source: str) -> DataFrame:
 
 def payterms_summary(spark: SparkSession, source: str) -> DataFrame:
     return books.payterms_summary(SourceTables(spark, source).title_sales)
+
+
+# --- data quality ------------------------------------------------------------------
+
+
+def order_lines_accepted(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return quality.accepted(quality.classify_order_lines(t.order_lines, t.sales_orders, t.products))
+
+
+def order_lines_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return quality.rejected(quality.classify_order_lines(t.order_lines, t.sales_orders, t.products))
+
+
+def title_sales_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return quality.rejected(quality.classify_title_sales(t.title_sales, t.titles))
+
+
+def source_schema_check(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    found = {name: t.raw(name) for name in SOURCE_TABLES}
+    return spark.createDataFrame(quality.source_schema_check(found), quality.SCHEMA_CHECK_COLUMNS)
+
+
+def orphan_key_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.orphan_key_report(SourceTables(spark, source))
+
+
+def duplicate_row_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.duplicate_row_report(SourceTables(spark, source))
+
+
+# --- estimates -----------------------------------------------------------------------
+
+
+def approx_customers_by_region_month(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return estimates.approx_customers_by_region_month(t.sales_orders, _bridge(t))
+
+
+def line_total_quantiles_by_category(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return estimates.line_total_quantiles_by_category(t.order_lines, t.products, t.categories)
+
+
+def heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.heavy_hitter_products(SourceTables(spark, source).order_lines)
+
+
+def sampled_revenue_by_category(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return estimates.sampled_revenue_by_category(t.order_lines, t.products, t.categories)
