@@ -22,9 +22,11 @@ from ledgerspark.plans import (
     regional,
     royalties,
 )
-from ledgerspark.session import materialize
+from ledgerspark.session import materialize, new_run_dir
+from ledgerspark.sources import keyed_table
 from ledgerspark.sources.schemas import SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
+from ledgerspark.streaming import orders as order_streams
 
 
 def _bridge(t: SourceTables) -> DataFrame:
@@ -364,3 +366,56 @@ def heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
 def sampled_revenue_by_category(spark: SparkSession, source: str) -> DataFrame:
     t = SourceTables(spark, source)
     return estimates.sampled_revenue_by_category(t.order_lines, t.products, t.categories)
+
+
+# --- current orders and streams --------------------------------------------------
+
+
+def _orders_path(source: str) -> str:
+    return f"{source.rstrip('/')}/sales_orders.parquet"
+
+
+def sales_orders_latest(spark: SparkSession, source: str) -> DataFrame:
+    """Merge all order versions into a fresh current-orders table and read it back."""
+    t = SourceTables(spark, source)
+    state = new_run_dir(spark, "current-orders")
+    table = f"{state}/current_orders"
+    keyed_table.merge_newest(spark, table, t.sales_orders, "order_id", "updated_at", f"{state}/merge")
+    return keyed_table.read_keyed(spark, table).select(*t.sales_orders.columns)
+
+
+def sales_orders_stream_upsert(spark: SparkSession, source: str) -> DataFrame:
+    sink = order_streams.run_order_versions(
+        spark, _orders_path(source), new_run_dir(spark, "order-stream")
+    )
+    return sink.current_orders(spark)
+
+
+def daily_orders_stream(spark: SparkSession, source: str) -> DataFrame:
+    sink = order_streams.run_order_versions(
+        spark, _orders_path(source), new_run_dir(spark, "daily-orders"), derive=["daily"]
+    )
+    return sink.daily(spark)
+
+
+def top_customers_stream(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    sink = order_streams.run_order_versions(
+        spark, _orders_path(source), new_run_dir(spark, "top-customers"), derive=["spend"], tables=t
+    )
+    return order_streams.top_customers(sink, spark, t.customers)
+
+
+def incremental_regional_fact(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    sink = order_streams.run_order_versions(
+        spark, _orders_path(source), new_run_dir(spark, "regional-fact"), derive=["fact"], tables=t
+    )
+    return sink.regional_fact(spark)
+
+
+def order_lines_stream_dedup(spark: SparkSession, source: str) -> DataFrame:
+    state = new_run_dir(spark, "line-dedup")
+    return order_streams.run_line_dedup(
+        spark, f"{source.rstrip('/')}/order_lines.parquet", f"{state}/lines", f"{state}/checkpoint"
+    )

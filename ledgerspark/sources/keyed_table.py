@@ -1,0 +1,196 @@
+"""Keyed Parquet tables updated in place: newest-version merge and row replacement.
+
+A keyed table is a Parquet folder partitioned by ``_bucket``, a hash of the
+key.  An update rewrites only the buckets that hold a changed key: the new
+content of those buckets is first written to a staging folder, then swapped in
+with Spark's dynamic partition overwrite, so every other bucket is left as it
+is.  Both updates are idempotent (a newer version always wins; replacing rows
+with the same rows changes nothing), so a write that is cut off and run again
+ends in the same table.
+
+The number of buckets bounds the rewrite unit: with the table spread over
+``buckets`` folders, one update touching k keys rewrites at most
+``min(k, buckets)`` of them.  Pick it so a bucket stays near a few hundred MB
+at the target size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerspark.operators.versions import latest_version
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket of a key: a non-negative hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` without its bucket column, or None if it was never written."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def _swap_in(spark: SparkSession, merged: DataFrame, path: str, stage: str) -> None:
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+    (
+        spark.read.schema(merged.schema)
+        .parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def replace_rows(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    key: str,
+    stage: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Make ``rows`` the only rows of their keys in the table at ``path``.
+
+    Every key present in ``rows`` loses its stored rows and gets exactly the
+    given ones (a key may have several rows, as order lines do).  Keys must
+    not be null.  Only the buckets of those keys are rewritten.
+    """
+    new = rows.withColumn(BUCKET, bucket_of(key, buckets))
+    if path_exists(spark, path):
+        touched = new.select(BUCKET).distinct()  # at most `buckets` rows
+        kept = (
+            spark.read.parquet(path)
+            .join(F.broadcast(touched), BUCKET, "left_semi")
+            .join(new.select(key).distinct(), key, "left_anti")
+        )
+        merged = kept.unionByName(new.select(*kept.columns))
+    elif new.isEmpty():
+        return
+    else:
+        merged = new
+    _swap_in(spark, merged, path, stage)
+
+
+def newest_version_changes(
+    spark: SparkSession,
+    path: str,
+    incoming: DataFrame,
+    key: str,
+    version: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Rows of ``incoming`` that would change the table, as before and after images.
+
+    ``incoming`` is reduced to its newest version per key; a key changes when
+    it is not stored yet or its incoming version is newer than the stored one.
+    The result has the table's columns plus ``_side``: 'after' for the new
+    row of each changed key, 'before' for the row it replaces (absent for new
+    keys).  An older or equal incoming version never appears.
+    """
+    after = latest_version(incoming, key, version)
+    current = read_keyed(spark, path)
+    columns = incoming.columns
+    if current is None:
+        return after.select(*columns, F.lit("after").alias("_side"))
+    touched = after.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
+    stored = (
+        spark.read.parquet(path)
+        .join(F.broadcast(touched), BUCKET, "left_semi")
+        .join(after.select(key), key, "left_semi")
+        .select(*columns)
+    )
+    old_version = stored.select(key, F.col(version).alias("_stored_version"))
+    changed_after = after.join(old_version, key, "left").where(
+        F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version"))
+    )
+    changed_keys = changed_after.select(key)
+    before = stored.join(changed_keys, key, "left_semi")
+    return changed_after.select(*columns, F.lit("after").alias("_side")).unionByName(
+        before.select(*columns, F.lit("before").alias("_side"))
+    )
+
+
+def merge_newest(
+    spark: SparkSession,
+    path: str,
+    incoming: DataFrame,
+    key: str,
+    version: str,
+    work: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Merge ``incoming`` into the table at ``path``, newest version per key winning.
+
+    The change set (before and after images, see ``newest_version_changes``)
+    is written once to ``<work>/changes``; if that write already finished in
+    an earlier attempt it is reused, so a merge that stopped halfway and runs
+    again sees the same changes.  Returns the change set.
+    """
+    changes_path = f"{work.rstrip('/')}/changes"
+    if not committed(spark, changes_path):
+        changes = newest_version_changes(spark, path, incoming, key, version, buckets)
+        changes.write.mode("overwrite").parquet(changes_path)
+    schema = T.StructType(incoming.schema.fields + [T.StructField("_side", T.StringType())])
+    changes = spark.read.schema(schema).parquet(changes_path)
+    after = changes.where(F.col("_side") == "after").drop("_side")
+    replace_rows(spark, path, after, key, f"{work.rstrip('/')}/stage", buckets)
+    return changes
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Numbers N of the finished ``<base>/version=N`` folders, ascending."""
+    if not path_exists(spark, base):
+        return []
+    jvm = spark.sparkContext._jvm
+    base_path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = base_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(base_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if committed(spark, f"{base.rstrip('/')}/{name}"):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def write_version(df: DataFrame, base: str, number: int) -> None:
+    """Write ``df`` as version ``number`` of a versioned table, replacing an
+    unfinished earlier attempt at the same number."""
+    df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/version={number}")
+
+
+def read_version(
+    spark: SparkSession, base: str, number: int, schema: T.StructType
+) -> DataFrame:
+    """Version ``number`` of a versioned table, read with ``schema``."""
+    return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/version={number}")
