@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.plans import (
+    baskets,
     books,
     category,
+    coauthors,
     estimates,
     facts,
     names,
@@ -314,6 +316,21 @@ def payterms_summary(spark: SparkSession, source: str) -> DataFrame:
     return books.payterms_summary(SourceTables(spark, source).title_sales)
 
 
+def coauthor_groups(spark: SparkSession, source: str) -> DataFrame:
+    return coauthors.coauthor_groups(SourceTables(spark, source).title_authors)
+
+
+# --- baskets ----------------------------------------------------------------------
+
+
+def product_pair_counts(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.product_pair_counts(SourceTables(spark, source).order_lines)
+
+
+def frequent_product_sets(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.frequent_product_sets(SourceTables(spark, source).order_lines)
+
+
 # --- data quality ------------------------------------------------------------------
 
 
