@@ -1,6 +1,8 @@
 """Query entry points: each takes ``(spark, source)`` and returns a DataFrame.
 
-``source`` is the folder holding the source tables as ``<name>.parquet``.
+``source`` is the folder holding the source tables as ``<name>.parquet``, or
+a ``SourceTables`` already opened (for example over tables loaded from a
+database).
 The functions only wire tables into the plans; all logic lives in
 ``ledgerspark.plans``.  Reduced intermediates that feed several branches of a
 report are written once below the shared checkpoint folder
@@ -26,11 +28,22 @@ from ledgerspark.plans import (
 )
 from ledgerspark.session import materialize, new_run_dir
 from ledgerspark.sources import keyed_table
+from ledgerspark.sources.load import load_sources
 from ledgerspark.sources.schemas import SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming import orders as order_streams
 
 
+def _tables(spark: SparkSession, source: str | SourceTables) -> SourceTables:
+    """The tables at a folder, or the given tables themselves.
+
+    Passing one ``SourceTables`` to several queries makes them read the same
+    snapshot: each table's file list is fixed when its DataFrame is first
+    built and is reused by every query after that.
+    """
+    return source if isinstance(source, SourceTables) else SourceTables(spark, source)
+
+
 def _bridge(t: SourceTables) -> DataFrame:
     return facts.employee_region_bridge(t.employee_territories, t.territories, t.regions)
 
@@ -39,25 +52,25 @@ def _bridge(t: SourceTables) -> DataFrame:
 
 
 def employee_region_bridge(spark: SparkSession, source: str) -> DataFrame:
-    return _bridge(SourceTables(spark, source))
+    return _bridge(_tables(spark, source))
 
 
 def regional_sales_fact(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return facts.regional_sales_fact(
         t.sales_orders, t.order_lines, t.customers, t.products, _bridge(t)
     )
 
 
 def category_sales_fact(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return facts.category_sales_fact(
         t.sales_orders, t.order_lines, t.customers, t.products, t.categories
     )
 
 
 def royalty_sales_fact(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return facts.royalty_sales_fact(t.title_sales, t.titles, t.title_authors, t.authors)
 
 
@@ -65,7 +78,7 @@ def royalty_sales_fact(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_region_year_totals(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return regional.customer_region_year_totals(
         t.sales_orders, t.order_lines, t.customers, _bridge(t)
     )
@@ -77,7 +90,7 @@ def top_customers_by_region_year(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_customers_matrix(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     leaders = top_customers_by_region_year(spark, source)
     return regional.top_customers_matrix(leaders, regional.region_names(t.regions))
 
@@ -86,7 +99,7 @@ def top_customers_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_product_year_totals(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return regional.customer_product_year_totals(
         t.sales_orders, t.order_lines, t.customers, t.products, _bridge(t)
     )
@@ -108,7 +121,7 @@ def least_bought_by_customer_region(spark: SparkSession, source: str) -> DataFra
 
 
 def least_bought_matrix(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return regional.least_bought_matrix(
         least_bought_by_customer_region(spark, source), regional.region_names(t.regions)
     )
@@ -180,12 +193,12 @@ def author_earnings_total(spark: SparkSession, source: str) -> DataFrame:
 
 
 def title_revenue_split(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return royalties.title_revenue_split(t.title_sales, t.titles, t.title_authors)
 
 
 def royalty_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return royalties.royalty_reconciliation(
         t.title_sales, t.titles, author_earnings_total(spark, source)
     )
@@ -195,12 +208,12 @@ def royalty_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.order_totals(t.sales_orders, t.order_lines)
 
 
 def revenue_by_category_year(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.revenue_by_category_year(t.sales_orders, t.order_lines, t.products, t.categories)
 
 
@@ -213,73 +226,73 @@ def category_revenue_pivot(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_products_per_category_year(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.top_products_per_category_year(
         t.sales_orders, t.order_lines, t.products, t.categories
     )
 
 
 def customer_category_spend(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.customer_category_spend(t.sales_orders, t.order_lines, t.products, t.categories)
 
 
 def product_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.product_sales_by_year(t.sales_orders, t.order_lines, t.products)
 
 
 def revenue_by_region_month(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.revenue_by_region_month(t.sales_orders, t.order_lines, _bridge(t)).select(
         "region_id", "region_name", "month", "revenue", "orders"
     )
 
 
 def employee_sales_ranking(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.employee_sales_ranking(t.sales_orders, t.order_lines, _bridge(t))
 
 
 def customer_order_summary(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.customer_order_summary(t.sales_orders, t.order_lines, t.customers)
 
 
 def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.customer_rfm_scores(customer_order_summary(spark, source), t.sales_orders)
 
 
 def customer_running_spend(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.customer_running_spend(t.sales_orders, t.order_lines)
 
 
 def customer_top_orders(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.customer_top_orders(t.sales_orders, t.order_lines)
 
 
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.customer_cohort_retention(t.sales_orders).select(
         "cohort_month", "months_since", "active", "cohort_size"
     )
 
 
 def shipping_delay_by_carrier_year(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.shipping_delay_by_carrier_year(t.sales_orders)
 
 
 def order_version_history(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.order_version_history(t.sales_orders)
 
 
 def late_order_versions(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return orders.late_order_versions(t.sales_orders)
 
 
@@ -287,101 +300,101 @@ def late_order_versions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def product_name_variants(spark: SparkSession, source: str) -> DataFrame:
-    return names.product_name_variants(SourceTables(spark, source).products)
+    return names.product_name_variants(_tables(spark, source).products)
 
 
 def customer_namesakes(spark: SparkSession, source: str) -> DataFrame:
-    return names.customer_namesakes(SourceTables(spark, source).customers)
+    return names.customer_namesakes(_tables(spark, source).customers)
 
 
 # --- book sales ------------------------------------------------------------------
 
 
 def author_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return books.author_sales_by_year(t.title_sales, t.titles, t.title_authors, t.authors)
 
 
 def publisher_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return books.publisher_sales_by_year(t.title_sales, t.titles)
 
 
 def store_top_titles(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return books.store_top_titles(t.title_sales, t.titles)
 
 
 def payterms_summary(spark: SparkSession, source: str) -> DataFrame:
-    return books.payterms_summary(SourceTables(spark, source).title_sales)
+    return books.payterms_summary(_tables(spark, source).title_sales)
 
 
 def coauthor_groups(spark: SparkSession, source: str) -> DataFrame:
-    return coauthors.coauthor_groups(SourceTables(spark, source).title_authors)
+    return coauthors.coauthor_groups(_tables(spark, source).title_authors)
 
 
 # --- baskets ----------------------------------------------------------------------
 
 
 def product_pair_counts(spark: SparkSession, source: str) -> DataFrame:
-    return baskets.product_pair_counts(SourceTables(spark, source).order_lines)
+    return baskets.product_pair_counts(_tables(spark, source).order_lines)
 
 
 def frequent_product_sets(spark: SparkSession, source: str) -> DataFrame:
-    return baskets.frequent_product_sets(SourceTables(spark, source).order_lines)
+    return baskets.frequent_product_sets(_tables(spark, source).order_lines)
 
 
 # --- data quality ------------------------------------------------------------------
 
 
 def order_lines_accepted(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return quality.accepted(quality.classify_order_lines(t.order_lines, t.sales_orders, t.products))
 
 
 def order_lines_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return quality.rejected(quality.classify_order_lines(t.order_lines, t.sales_orders, t.products))
 
 
 def title_sales_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return quality.rejected(quality.classify_title_sales(t.title_sales, t.titles))
 
 
 def source_schema_check(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     found = {name: t.raw(name) for name in SOURCE_TABLES}
     return spark.createDataFrame(quality.source_schema_check(found), quality.SCHEMA_CHECK_COLUMNS)
 
 
 def orphan_key_report(spark: SparkSession, source: str) -> DataFrame:
-    return quality.orphan_key_report(SourceTables(spark, source))
+    return quality.orphan_key_report(_tables(spark, source))
 
 
 def duplicate_row_report(spark: SparkSession, source: str) -> DataFrame:
-    return quality.duplicate_row_report(SourceTables(spark, source))
+    return quality.duplicate_row_report(_tables(spark, source))
 
 
 # --- estimates -----------------------------------------------------------------------
 
 
 def approx_customers_by_region_month(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return estimates.approx_customers_by_region_month(t.sales_orders, _bridge(t))
 
 
 def line_total_quantiles_by_category(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return estimates.line_total_quantiles_by_category(t.order_lines, t.products, t.categories)
 
 
 def heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
-    return estimates.heavy_hitter_products(SourceTables(spark, source).order_lines)
+    return estimates.heavy_hitter_products(_tables(spark, source).order_lines)
 
 
 def sampled_revenue_by_category(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     return estimates.sampled_revenue_by_category(t.order_lines, t.products, t.categories)
 
 
@@ -394,7 +407,7 @@ def _orders_path(source: str) -> str:
 
 def sales_orders_latest(spark: SparkSession, source: str) -> DataFrame:
     """Merge all order versions into a fresh current-orders table and read it back."""
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     state = new_run_dir(spark, "current-orders")
     table = f"{state}/current_orders"
     keyed_table.merge_newest(spark, table, t.sales_orders, "order_id", "updated_at", f"{state}/merge")
@@ -416,7 +429,7 @@ def daily_orders_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_customers_stream(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     sink = order_streams.run_order_versions(
         spark, _orders_path(source), new_run_dir(spark, "top-customers"), derive=["spend"], tables=t
     )
@@ -424,7 +437,7 @@ def top_customers_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def incremental_regional_fact(spark: SparkSession, source: str) -> DataFrame:
-    t = SourceTables(spark, source)
+    t = _tables(spark, source)
     sink = order_streams.run_order_versions(
         spark, _orders_path(source), new_run_dir(spark, "regional-fact"), derive=["fact"], tables=t
     )
@@ -436,3 +449,18 @@ def order_lines_stream_dedup(spark: SparkSession, source: str) -> DataFrame:
     return order_streams.run_line_dedup(
         spark, f"{source.rstrip('/')}/order_lines.parquet", f"{state}/lines", f"{state}/checkpoint"
     )
+
+
+# --- batch runs ------------------------------------------------------------------------
+
+
+def sales_reports_batch(spark: SparkSession, source: str) -> DataFrame:
+    """Write the four reports from one snapshot into a fresh folder; their statuses."""
+    from ledgerspark.reports import run_sales_reports
+
+    return run_sales_reports(spark, _tables(spark, source), new_run_dir(spark, "reports"))
+
+
+def sales_source_load(spark: SparkSession, source: str) -> DataFrame:
+    """Copy the twelve tables with declared schemas into a fresh folder; their row counts."""
+    return load_sources(spark, new_run_dir(spark, "sources"), location=source)
