@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sources import jdbc
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from ledgerspark.sources.tables import SourceTables
 
 # Numeric key columns the large tables are split on for parallel JDBC reads.
 SPLIT_KEYS = {
@@ -80,3 +81,24 @@ def load_sources(
         data.select(*schema.fieldNames()).write.mode("overwrite").parquet(out)
         results.append((table, spark.read.schema(schema).parquet(out).count(), "ok"))
     return spark.createDataFrame(results, LOAD_COLUMNS)
+
+
+def database_tables(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str] | None = None,
+    splits: int = jdbc.DEFAULT_SPLITS,
+) -> SourceTables:
+    """The twelve source tables read straight from a database, split on their keys.
+
+    Every query in ``ledgerspark.jobs`` accepts the result in place of a
+    folder.  The key bounds are fetched now (one small query per table); the
+    rows are read when a query first uses them.
+    """
+    frames = {
+        table: jdbc.read_split(
+            spark, url, table, SOURCE_SCHEMAS[table], SPLIT_KEYS.get(table), splits, properties
+        )
+        for table in SOURCE_TABLES
+    }
+    return SourceTables(spark, overrides=frames)
