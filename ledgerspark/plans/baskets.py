@@ -7,13 +7,18 @@ onto per-item groups and the conditional FP-trees are grown in parallel, one
 group per task.  Co-occurring pairs are never listed explicitly, so a large
 basket or a product found on a third of all lines does not multiply the rows
 that cross the network; only sets that meet the support are produced.
+
+Pairs alone are mined with Spark's PrefixSpan capped at patterns of two
+items, each basket being a sequence of one item set: infrequent products are
+pruned first, and mining stops at pairs, so a low absolute floor never makes
+it grow the triples and larger sets that FP-growth would build and discard.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +74,32 @@ def frequent_product_sets(order_lines: DataFrame, share: float = SET_MIN_SHARE)
     return found.select("items", F.size("items").alias("size"), "orders")
 
 
+def frequent_pairs(basket_rows: DataFrame, min_orders: int, orders: int) -> DataFrame:
+    """Unordered pairs in at least ``min_orders`` baskets: ``product_a < product_b``, ``orders``.
+
+    ``orders`` is the number of orders the support is measured against.
+    """
+    if orders == 0:
+        return basket_rows.sparkSession.createDataFrame(
+            [], "product_a bigint, product_b bigint, orders bigint"
+        )
+    support = max((min_orders - 0.5) / orders, 0.0)
+    sequences = basket_rows.select(F.array(F.array_sort("items")).alias("sequence"))
+    patterns = PrefixSpan(minSupport=support, maxPatternLength=2).findFrequentSequentialPatterns(
+        sequences
+    )
+    pair = F.array_sort(F.col("sequence")[0])
+    return (
+        patterns.where((F.size("sequence") == 1) & (F.size(F.col("sequence")[0]) == 2))
+        .where(F.col("freq") >= min_orders)
+        .select(
+            pair[0].cast("bigint").alias("product_a"),
+            pair[1].cast("bigint").alias("product_b"),
+            F.col("freq").cast("bigint").alias("orders"),
+        )
+    )
+
+
 def product_pair_counts(order_lines: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
     """Unordered product pairs found together in at least ``min_orders`` orders."""
-    n = order_count(order_lines)
-    found = frequent_sets(baskets(order_lines), min_orders, n)
-    return found.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "orders"
-    )
+    return frequent_pairs(baskets(order_lines), min_orders, order_count(order_lines))

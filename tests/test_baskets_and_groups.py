@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
+from collections import defaultdict
 
 from ledgerspark.plans import baskets, coauthors
 
@@ -52,6 +54,34 @@ def test_pairs_keep_threshold(spark):
     assert got == {(1, 2): 4, (1, 3): 3, (2, 3): 3}
 
 
+def test_pairs_match_brute_force_with_a_hot_product(spark):
+    # Product 0 is on a third of the orders; repeated and null products are ignored.
+    rnd = random.Random(5)
+    lines = []
+    for o in range(600):
+        if o % 3 == 0:
+            lines.append((o, 0))
+        for _ in range(rnd.randint(0, 5)):
+            lines.append((o, rnd.choice([None, *range(1, 12)])))
+        if o % 7 == 0 and lines:
+            lines.append(lines[-1])
+    lines.append((None, 1))
+    df = spark.createDataFrame(lines, "order_id bigint, product_id bigint").repartition(4)
+    sets = defaultdict(set)
+    for o, p in lines:
+        if o is not None and p is not None:
+            sets[o].add(p)
+    counts = defaultdict(int)
+    for items in sets.values():
+        for a in items:
+            for b in items:
+                if a < b:
+                    counts[(a, b)] += 1
+    for floor in (1, 20, 45):
+        got = {(r.product_a, r.product_b): r.orders for r in baskets.product_pair_counts(df, floor).collect()}
+        assert got == {k: v for k, v in counts.items() if v >= floor}
+
+
 def test_coauthor_chain_and_singletons(spark):
     # A chain a-b-c-d through four titles, a separate pair, and a solo author.
     rows = [
