@@ -17,27 +17,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+from ledgerspark.session import materialize
+
 MAX_ROUNDS = 10_000
 
 
 def coauthor_groups(title_authors: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per au_id with ``group_id`` (smallest au_id of its group) and ``group_size``.
 
-    Every few rounds the labels are checkpointed to the session's checkpoint
-    folder, which cuts the lineage so the plan stays short however many rounds
-    run, and lets a lost executor recompute from the last checkpoint.
+    Only authors whose label changed in the previous round (the frontier; every
+    author in the first round) offer it to their titles: min is idempotent, so
+    labels offered before need not be sent again, and the work of a round
+    shrinks with the frontier while adaptive execution broadcasts the small
+    side once it fits.  Each round's labels are written once below the
+    session's checkpoint folder and read back, which cuts the lineage however
+    many rounds run and lets a lost executor restart from the last round.
     """
-    edges = (
+    edges = materialize(
         title_authors.select("au_id", "title_id")
         .where(F.col("au_id").isNotNull() & F.col("title_id").isNotNull())
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "coauthor-edges",
     )
     labels = edges.select("au_id").distinct().withColumn("label", F.col("au_id"))
-    for round_number in range(1, max_rounds + 1):
+    frontier = labels
+    for _ in range(max_rounds):
         title_labels = (
-            edges.join(labels, "au_id").groupBy("title_id").agg(F.min("label").alias("title_label"))
+            edges.join(frontier.select("au_id", "label"), "au_id")
+            .groupBy("title_id")
+            .agg(F.min("label").alias("title_label"))
         )
         offered = (
             edges.join(title_labels, "title_id")
@@ -46,24 +54,22 @@ def coauthor_groups(title_authors: DataFrame, max_rounds: int = MAX_ROUNDS) -> D
         )
         moved_to = labels.join(offered, "au_id", "left").select(
             "au_id",
-            "label",
+            F.col("label").alias("_before"),
             F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("_new"),
         )
         # Pointer jumping: an author also takes the label its new label has
-        # reached, which shortens long chains to a logarithmic number of rounds.
+        # reached, which shortens chains whose ids fall along the chain.
         jump = moved_to.select(F.col("au_id").alias("_target"), F.col("_new").alias("_jump"))
-        updated = moved_to.join(jump, moved_to["_new"] == jump["_target"], "left").select(
-            "au_id",
-            F.least(F.col("_new"), F.coalesce(F.col("_jump"), F.col("_new"))).alias("label"),
-            (F.least(F.col("_new"), F.coalesce(F.col("_jump"), F.col("_new"))) < F.col("label")).alias(
-                "_moved"
+        label = F.least(F.col("_new"), F.coalesce(F.col("_jump"), F.col("_new")))
+        updated = materialize(
+            moved_to.join(jump, moved_to["_new"] == jump["_target"], "left").select(
+                "au_id", label.alias("label"), (label < F.col("_before")).alias("_moved")
             ),
+            "coauthor-labels",
         )
-        updated = updated.checkpoint() if round_number % CHECKPOINT_EVERY == 0 else updated.cache()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels.unpersist()
         labels = updated.drop("_moved")
-        if moved == 0:
+        frontier = updated.where(F.col("_moved"))
+        if frontier.limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"co-author labels still changing after {max_rounds} rounds")
