@@ -106,12 +106,9 @@ def trailing_years(df: DataFrame, year: str, n: int = 3) -> DataFrame:
     """Rows whose ``year`` lies within the ``n`` calendar years ending at the
     latest non-null year of the whole frame; null years drop.
 
-    The latest year is a one-row aggregate broadcast to every task, so the cut
-    costs one extra partial aggregate and no shuffle of the rows.
+    The latest year is a scalar subquery: Spark computes the one-row
+    aggregate once and inlines its value into the filter, so the cut costs
+    one extra partial aggregate and no shuffle of the rows.
     """
-    latest = df.agg(F.max(year).alias("_latest_year"))
-    return (
-        df.join(F.broadcast(latest), how="cross")
-        .where((F.col(year) > F.col("_latest_year") - n) & (F.col(year) <= F.col("_latest_year")))
-        .drop("_latest_year")
-    )
+    latest = df.agg(F.max(year)).scalar()
+    return df.where((F.col(year) > latest - n) & (F.col(year) <= latest))

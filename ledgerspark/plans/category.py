@@ -167,10 +167,8 @@ def category_extremes_matrix(extremes: DataFrame, years: int = YEAR_SLOTS) -> Da
     """
     recent = trailing_years(extremes, "order_year", years)
     summary = buyer_summary(recent)
-    latest = summary.agg(F.max("order_year").alias("_latest"))
-    slotted = summary.join(F.broadcast(latest), how="cross").withColumn(
-        "_slot", (F.col("_latest") - F.col("order_year")).cast("int")
-    )
+    latest = summary.agg(F.max("order_year")).scalar()
+    slotted = summary.withColumn("_slot", (latest - F.col("order_year")).cast("int"))
     names = [f"year_{i + 1}" for i in range(years)]
     wide = pivot_cells(
         slotted, "category_name", "_slot", "summary", list(range(years)), fill="", names=names

@@ -84,17 +84,13 @@ def heavy_hitter_products(order_lines: DataFrame, share: float = 0.01) -> DataFr
     candidates = lines.stat.freqItems(["product_id"], support).select(
         F.explode("product_id_freqItems").alias("product_id")
     )
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
+    total = lines.agg(F.count(F.lit(1))).scalar()
     counts = (
         lines.join(F.broadcast(candidates), "product_id")
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("lines") >= F.col("_n") * share)
-        .select("product_id", "lines")
-    )
+    return counts.where(F.col("lines") >= total * share).select("product_id", "lines")
 
 
 def sampled_revenue_by_category(

@@ -412,13 +412,12 @@ def customer_rfm_scores(summary: DataFrame, sales_orders: DataFrame) -> DataFram
     from ledgerspark.operators.ranking import count_strictly_below
     from ledgerspark.session import materialize
 
-    reference = latest_orders(sales_orders).agg(F.max("order_date").alias("_ref"))
+    reference = latest_orders(sales_orders).agg(F.max("order_date")).scalar()
     base = (
         summary.where(F.col("last_order").isNotNull())
-        .join(F.broadcast(reference), how="cross")
         .select(
             "customer_id",
-            F.datediff(F.to_date("_ref"), F.to_date("last_order")).alias("recency_days"),
+            F.datediff(F.to_date(reference), F.to_date("last_order")).alias("recency_days"),
             "orders",
             "spend",
         )
@@ -428,12 +427,12 @@ def customer_rfm_scores(summary: DataFrame, sales_orders: DataFrame) -> DataFram
     scored = count_strictly_below(base, "_neg_recency", "_r_below")
     scored = count_strictly_below(scored, "orders", "_f_below")
     scored = count_strictly_below(scored, "spend", "_m_below")
-    total = base.agg(F.count(F.lit(1)).alias("_n"))
+    total = base.agg(F.count(F.lit(1))).scalar()
 
     def score(below: str):
-        return (F.floor(F.col(below) * 5 / F.col("_n")) + 1).cast("int")
+        return (F.floor(F.col(below) * 5 / total) + 1).cast("int")
 
-    return scored.join(F.broadcast(total), how="cross").select(
+    return scored.select(
         "customer_id",
         "recency_days",
         "orders",

@@ -213,9 +213,12 @@ def duplicate_row_report(tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("repeated_keys"))
         )
         parts.append(
-            totals.crossJoin(distinct)
-            .crossJoin(repeated)
-            .select(F.lit(table).alias("table_name"), "rows", "distinct_rows", "repeated_keys")
+            totals.select(
+                F.lit(table).alias("table_name"),
+                "rows",
+                distinct.scalar().alias("distinct_rows"),
+                repeated.scalar().alias("repeated_keys"),
+            )
         )
     out = parts[0]
     for p in parts[1:]:
