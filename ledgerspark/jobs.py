@@ -127,6 +127,13 @@ def least_bought_matrix(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def least_bought_matrix_unique_names(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return regional.least_bought_matrix_unique_names(
+        least_bought_by_customer_region(spark, source), regional.region_names(t.regions)
+    )
+
+
 # --- category extremes -------------------------------------------------------
 
 

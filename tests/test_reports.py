@@ -45,6 +45,34 @@ def test_least_bought_matrix_cells_follow_long_form(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unique_name_matrix_has_one_row_per_customer(spark, folder):
+    source = data_dir(folder)
+    matrix = jobs.least_bought_matrix_unique_names(spark, source)
+    long_form = jobs.least_bought_by_customer_region(spark, source).collect()
+    holders = {}
+    for r in long_form:
+        if r.company_name is not None:
+            holders.setdefault(r.company_name, set()).add(r.customer_id)
+    want = {}
+    for r in long_form:
+        if r.company_name is None:
+            label = f"[{r.customer_id}]"
+        elif len(holders[r.company_name]) > 1:
+            label = f"{r.company_name} [{r.customer_id}]"
+        else:
+            label = r.company_name
+        row = want.setdefault(label, {})
+        if r.product_name is not None:
+            # As in the report, a null product name leaves the cell empty.
+            row[r.region_name] = f"{r.product_name} - " + ", ".join(str(y) for y in r.years)
+    rows = matrix.collect()
+    regions = [c for c in matrix.columns if c != "company_label"]
+    got = {row.company_label: {c: row[c] for c in regions if row[c] != "null"} for row in rows}
+    assert len(rows) == len(got)
+    assert got == want
+
+
 def test_report_batch_records_failure_and_reruns(spark, scratch_dir):
     out = os.path.join(scratch_dir, "reports")
     source = data_dir("sf0.001")
