@@ -60,7 +60,10 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _swap_in(spark: SparkSession, merged: DataFrame, path: str, stage: str) -> None:
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+    # Rebalancing on the bucket sends each bucket's rows to few tasks (adaptive
+    # execution splits a large bucket and merges small ones), so a bucket gets
+    # a few files instead of one per writing task.
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
     (
         spark.read.schema(merged.schema)
         .parquet(stage)
