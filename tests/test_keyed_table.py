@@ -1,0 +1,32 @@
+"""Keyed Parquet tables: row replacement keeps each key's newest rows, and a
+bucket is written as a few files, not one per writing task."""
+
+from __future__ import annotations
+
+import os
+
+from ledgerspark.sources import keyed_table
+
+
+def files_per_bucket(path):
+    counts = {}
+    for entry in os.listdir(path):
+        if entry.startswith(keyed_table.BUCKET + "="):
+            folder = os.path.join(path, entry)
+            counts[entry] = sum(1 for f in os.listdir(folder) if f.endswith(".parquet"))
+    return counts
+
+
+def test_replace_rows_writes_few_files_per_bucket(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(4000).selectExpr("id AS k", "id % 7 AS v").repartition(16)
+    keyed_table.replace_rows(spark, table, rows, "k", str(tmp_path / "stage1"), buckets=4)
+    counts = files_per_bucket(table)
+    assert len(counts) == 4
+    assert max(counts.values()) <= 2, counts
+
+    update = spark.range(0, 4000, 3).selectExpr("id AS k", "-1 AS v").repartition(16)
+    keyed_table.replace_rows(spark, table, update, "k", str(tmp_path / "stage2"), buckets=4)
+    got = {r.k: r.v for r in keyed_table.read_keyed(spark, table).collect()}
+    assert got == {k: (-1 if k % 3 == 0 else k % 7) for k in range(4000)}
+    assert max(files_per_bucket(table).values()) <= 2
