@@ -7,9 +7,10 @@ timestamps are read in UTC so calendar years never shift with the client.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,7 +77,49 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/ledgerspark/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df, purpose: str = "stage"):
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder on whatever file system its path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+# Intermediate tables written by this process and not yet removed.
+_intermediates: set[str] = set()
+
+
+def write_intermediate(df: DataFrame, purpose: str = "stage") -> str:
+    """Write ``df`` once as Parquet below the shared folder; returns its path.
+
+    The folder lives until ``release`` is called on it, or until the process
+    that wrote it ends.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    _intermediates.add(path)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def release(spark: SparkSession, *paths: str) -> None:
+    """Remove intermediate tables that nothing will read any more.
+
+    Only folders written by ``write_intermediate`` in this process are removed.
+    """
+    for path in paths:
+        if path in _intermediates:
+            delete_path(spark, path)
+            _intermediates.discard(path)
+
+
+@atexit.register
+def _release_all() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        release(spark, *list(_intermediates))
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
     Used where a reduced intermediate (per-group totals, the extreme buyer
@@ -85,6 +128,6 @@ def materialize(df, purpose: str = "stage"):
     the plan twice), and the copy on shared storage survives a lost executor
     and gives adaptive execution exact sizes for the joins that follow.
     """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    schema = df.schema
+    path = write_intermediate(df, purpose)
+    return df.sparkSession.read.schema(schema).parquet(path)
