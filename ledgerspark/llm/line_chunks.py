@@ -35,8 +35,11 @@ def _line_starts(hashes: Column, lines: int) -> Column:
 
 
 def chunk_spans(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame:
-    """``documents`` (``key``, ``version``, ``text``) with one row per chunk of
-    two lines or more: ``first`` (line number), ``size``, ``digest`` and ``lines``."""
+    """One row per chunk of two lines or more: ``key``, ``version``, ``first`` (line
+    number), ``size``, ``digest`` and the ``chunk`` itself.
+
+    ``documents`` have ``key``, ``version`` and ``text``.
+    """
     hashed = documents.where(F.instr("text", "\n") > 0).withColumn(
         "lines", F.split("text", "\n")
     )
@@ -58,31 +61,31 @@ def chunk_spans(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame:
             F.xxhash64(F.slice("hashes", s["first"] + 1, s["size"])).alias("digest"),
         ),
     )
-    return starts.select("key", "version", "lines", F.inline(digests))
+    spans = starts.select("key", "version", "lines", F.inline(digests))
+    chunk = F.array_join(F.slice("lines", F.col("first") + 1, F.col("size")), "\n")
+    return spans.select("key", "version", "first", "size", "digest", chunk.alias("chunk"))
 
 
 def repeated_chunks(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame:
-    """``key``, ``version``, ``first`` and ``size`` of each chunk to remove.
-
-    Digests only find candidates; chunks count as equal when their text is.
-    """
+    """``key``, ``version``, ``first``, ``size`` and ``chunk`` of each later chunk whose
+    digest an earlier one has; ``chunk`` is the text of that earlier one."""
     spans = chunk_spans(documents, lines)
     place = F.struct("key", "version", "first")
-    candidates = (
-        spans.groupBy("digest")
-        .agg(F.min(place).alias("low"), F.max(place).alias("high"))
-        .where("low <> high")
-        .select(F.col("digest").alias("_digest"))
-    )
-    chunk = F.array_join(F.slice("lines", F.col("first") + 1, F.col("size")), "\n")
-    found = spans.join(candidates, F.col("digest") == F.col("_digest")).select(
-        "key", "version", "first", "size", "digest", chunk.alias("chunk")
+    earliest = (
+        spans.groupBy(F.col("digest").alias("_digest"))
+        .agg(
+            F.min(place).alias("kept"),
+            F.max(place).alias("last"),
+            F.min_by("chunk", place).alias("chunk"),
+        )
+        .where("kept <> last")
+        .drop("last")
     )
-    kept = found.groupBy("digest", "chunk").agg(F.min(place).alias("kept"))
-    kept = kept.select(F.col("digest").alias("_digest"), F.col("chunk").alias("_chunk"), "kept")
-    same = (F.col("digest") == F.col("_digest")) & (F.col("chunk") == F.col("_chunk"))
-    return found.join(kept, same).where(place != F.col("kept")).select(
-        "key", "version", "first", "size"
+    return (
+        spans.drop("chunk")
+        .join(earliest, F.col("digest") == F.col("_digest"))
+        .where(place != F.col("kept"))
+        .select("key", "version", "first", "size", "chunk")
     )
 
 
@@ -105,27 +108,34 @@ def remove_repeated_lines(
     removed = (
         repeated_chunks(rows, lines)
         .groupBy("key", "version")
-        .agg(F.collect_set(F.struct("first", "size")).alias("_removed"))
+        .agg(F.collect_set(F.struct("first", "size", "chunk")).alias("_removed"))
         .withColumnsRenamed({"key": "_removed_key", "version": "_removed_version"})
     )
+    same = F.col("_key").eqNullSafe(F.col("_removed_key")) & (
+        F.col("_version") == F.col("_removed_version")
+    )
+    lines_of = F.split(F.col(text), "\n")
+
+    def text_of(chunk: Column) -> Column:
+        return F.array_join(F.slice(lines_of, chunk["first"] + 1, chunk["size"]), "\n")
+
+    # Equal digests only propose a chunk; it goes if its text is equal too.
+    equal = F.filter("_removed", lambda chunk: text_of(chunk) == chunk["chunk"])
     inside = F.flatten(
-        F.transform("_removed", lambda r: F.sequence(r["first"], r["first"] + r["size"] - 1))
+        F.transform(equal, lambda c: F.sequence(c["first"], c["first"] + c["size"] - 1))
     )
-    left = F.array_except(
-        F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), F.col("_inside")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines_of) - 1), F.col("_inside"))
+    changed = F.size("_inside") > 0
+    return (
+        kept.join(removed, same, "left")
+        .withColumn("_inside", F.coalesce(inside, F.array().cast("array<int>")))
+        .withColumns(
+            {
+                text: F.when(
+                    changed, F.array_join(F.transform(left, lambda i: F.get(lines_of, i)), "\n")
+                ).otherwise(F.col(text)),
+                "lines_removed": F.size("_inside"),
+            }
+        )
+        .select(*documents.drop("lines_removed").columns, "lines_removed")
     )
-    lines_of = F.split(F.col(text), "\n")
-    joined = kept.join(
-        removed,
-        F.col("_key").eqNullSafe(F.col("_removed_key"))
-        & (F.col("_version") == F.col("_removed_version")),
-        "left",
-    ).withColumn("_inside", inside)
-    return joined.withColumns(
-        {
-            text: F.when(F.col("_removed").isNull(), F.col(text)).otherwise(
-                F.array_join(F.transform(left, lambda i: F.get(lines_of, i)), "\n")
-            ),
-            "lines_removed": F.coalesce(F.size("_inside"), F.lit(0)),
-        }
-    ).select(*documents.drop("lines_removed").columns, "lines_removed")
