@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerspark.llm.batches import text_blocks
-from ledgerspark.llm.word_cache import WordCache
+from ledgerspark.llm.word_cache import word_cache
 
 CHUNK_WORDS = 48
 _HASHED = 8
@@ -51,7 +51,7 @@ def cut_chunks(text: str, words: int = CHUNK_WORDS) -> list[str]:
 
 class ChunkEncoder:
     def __init__(self, path: str):
-        self.words = WordCache(path)
+        self.words = word_cache(path)
         self.known: dict[str, bytes] = {}
         self.joins: dict[str, bool] = {}
         self.held = 0

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import text_blocks
-from ledgerspark.llm.word_cache import WordCache
+from ledgerspark.llm.word_cache import WordCache, word_cache
 
 SEQUENCE_LENGTH = 2_048
 BATCH_ROWS = 256
@@ -106,7 +106,7 @@ def write_token_files(
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(tokenizer_path)
+        cache = word_cache(tokenizer_path)
         part = TaskContext.get().partitionId()
         path = f"{folder}/shard-{part:06d}-{uuid.uuid4().hex}.arrow"
         writer, keys, lengths = None, [], []

@@ -12,11 +12,14 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 _WHITE_PAIR = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Latin letters, then ASCII signs other than the apostrophe, perhaps after a space.
-_PLAIN = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTERS = r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+_SIGNS = r"[!-&(-/:-@\[-`{-~]*"
+#: Latin letters, then ASCII signs other than the apostrophe; perhaps after a space, and
+#: perhaps with the same again on the next line.
+_PLAIN = re.compile(f"( ?{_LETTERS})({_SIGNS})(?:(\n)({_LETTERS})({_SIGNS}))?")
 
 
 @cache
@@ -29,6 +32,12 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@cache
+def word_cache(path: str) -> WordCache:
+    """The process's cache for a tokenizer file, kept from task to task."""
+    return WordCache(path)
+
+
 class WordCache:
     """Ids of pieces of text, as bytes, each piece encoded when first seen.
 
@@ -47,7 +56,7 @@ class WordCache:
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.bytes_as_text = {c: alphabet.pre_tokenize_str(chr(c))[0][0] for c in range(32, 256)}
+        self.bytes_as_text = {c: alphabet.pre_tokenize_str(chr(c))[0][0] for c in (10, *range(32, 256))}
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -68,12 +77,20 @@ class WordCache:
         return found
 
     def piece(self, text: str) -> bytes:
-        """Ids of a piece that the tokenizer cuts from what surrounds it."""
+        """Ids of a piece that the tokenizer cuts from what surrounds it.
+
+        It must not hold a special token.
+        """
         plain = _PLAIN.fullmatch(text)
-        if plain is None or "<|" in text:
+        if plain is None:
             return self.whole(text)
-        word, signs = plain.groups()
-        return self._part(word) + self._part(signs) if signs else self._part(word)
+        word, signs, *following = plain.groups()
+        ids = self._part(word)
+        if signs:
+            ids += self._part(signs)
+        if following[0]:
+            ids += b"".join([self._part(part) for part in following if part])
+        return ids
 
     def learn(self, pieces: Iterable[str], lead: str = "") -> dict[str, bytes]:
         """The cache, holding at least the ids of ``lead`` and each piece."""
