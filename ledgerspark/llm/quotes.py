@@ -53,8 +53,9 @@ def passages(messages: DataFrame) -> DataFrame:
         lambda a, b: F.struct(
             a.alias("place"),
             F.get("lines", a)["level"].alias("level"),
-            F.trim(
-                F.array_join(F.transform(F.slice("lines", a + 1, b - a), lambda x: x["line"]), "\n")
+            F.btrim(
+                F.array_join(F.transform(F.slice("lines", a + 1, b - a), lambda x: x["line"]), "\n"),
+                F.lit(" \t\n"),
             ).alias("passage"),
         ),
     )

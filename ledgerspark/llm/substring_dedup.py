@@ -148,14 +148,16 @@ def _single_runs(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def repeated_runs(rows: DataFrame, length: int, anchor_words: int) -> DataFrame:
     """``key``, ``version``, ``first`` and ``count`` of the runs that repeat."""
     found = materialize(seeds(rows, length, anchor_words), "seeds")
-    repeated = (
+    # Stored, so that the join below can split an anchor with very many places.
+    repeated = materialize(
         found.groupBy(F.col("anchor").alias("_anchor"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             (F.min("around") != F.max("around")).alias("differ"),
         )
         .where("n > 1")
-        .drop("n")
+        .drop("n"),
+        "anchors",
     )
     linked = materialize(
         found.join(repeated, F.col("anchor") == F.col("_anchor")).drop("_anchor"), "repeats"
