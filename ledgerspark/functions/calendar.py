@@ -16,14 +16,3 @@ def month_start(ts: str | Column) -> Column:
     """First day of the timestamp's month, as a date."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(ts), "month")
-
-
-def whole_days_between(start: str | Column, end: str | Column) -> Column:
-    """Whole days from ``start`` to ``end`` (negative when ``end`` is earlier).
-
-    Counts complete 24-hour spans, truncated toward zero.
-    """
-    start = F.col(start) if isinstance(start, str) else start
-    end = F.col(end) if isinstance(end, str) else end
-    seconds = F.unix_timestamp(end.cast("timestamp")) - F.unix_timestamp(start.cast("timestamp"))
-    return (seconds / F.lit(86400)).cast("long").cast("int")

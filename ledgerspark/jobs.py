@@ -27,9 +27,9 @@ from ledgerspark.plans import (
     royalties,
 )
 from ledgerspark.session import materialize, new_run_dir
-from ledgerspark.sources import keyed_table
+from ledgerspark.sources.export import write_table
 from ledgerspark.sources.load import load_sources
-from ledgerspark.sources.schemas import SOURCE_TABLES
+from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming import orders as order_streams
 
@@ -179,6 +179,13 @@ def category_extremes_matrix(spark: SparkSession, source: str) -> DataFrame:
     return category.category_extremes_matrix(_extremes(spark, source))
 
 
+def category_extremes_report(spark: SparkSession, source: str) -> DataFrame:
+    """The category extremes matrix with its year columns named after their years."""
+    extremes = _extremes(spark, source)
+    titles = category.year_headers(extremes, "AÑO{slot} ({year})")
+    return category.category_extremes_matrix(extremes).toDF("category_name", *titles)
+
+
 # --- author earnings -----------------------------------------------------------
 
 
@@ -293,9 +300,14 @@ def shipping_delay_by_carrier_year(spark: SparkSession, source: str) -> DataFram
     return orders.shipping_delay_by_carrier_year(t.sales_orders)
 
 
-def order_version_history(spark: SparkSession, source: str) -> DataFrame:
-    t = _tables(spark, source)
-    return orders.order_version_history(t.sales_orders)
+def order_version_history(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Write the history table, replacing earlier output, and read it back."""
+    history = orders.order_version_history(_tables(spark, source).sales_orders)
+    path = output or new_run_dir(spark, "order-history")
+    write_table(history, path)
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def late_order_versions(spark: SparkSession, source: str) -> DataFrame:
@@ -354,19 +366,38 @@ def frequent_product_sets(spark: SparkSession, source: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------------
 
 
-def order_lines_accepted(spark: SparkSession, source: str) -> DataFrame:
-    t = _tables(spark, source)
-    return quality.accepted(quality.classify_order_lines(t.order_lines, t.sales_orders, t.products))
+# Each validation writes accepted and rejected rows in one pass, to the folder named
+# by ``output`` or to a fresh one, and returns the table asked for.
 
 
-def order_lines_quarantine(spark: SparkSession, source: str) -> DataFrame:
+def _validated_lines(spark: SparkSession, source: str, output: str | None) -> tuple[str, str]:
     t = _tables(spark, source)
-    return quality.rejected(quality.classify_order_lines(t.order_lines, t.sales_orders, t.products))
+    classified = quality.classify_order_lines(t.order_lines, t.sales_orders, t.products)
+    return quality.write_validated(classified, output or new_run_dir(spark, "order-lines"))
+
 
+def order_lines_accepted(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    accepted, _ = _validated_lines(spark, source, output)
+    return spark.read.schema(SOURCE_SCHEMAS["order_lines"]).parquet(accepted)
 
-def title_sales_quarantine(spark: SparkSession, source: str) -> DataFrame:
+
+def order_lines_quarantine(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    _, rejected = _validated_lines(spark, source, output)
+    schema = quality.with_reason(SOURCE_SCHEMAS["order_lines"])
+    return spark.read.schema(schema).parquet(rejected)
+
+
+def title_sales_quarantine(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     t = _tables(spark, source)
-    return quality.rejected(quality.classify_title_sales(t.title_sales, t.titles))
+    classified = quality.classify_title_sales(t.title_sales, t.titles)
+    _, rejected = quality.write_validated(classified, output or new_run_dir(spark, "title-sales"))
+    return spark.read.schema(quality.with_reason(SOURCE_SCHEMAS["title_sales"])).parquet(rejected)
 
 
 def source_schema_check(spark: SparkSession, source: str) -> DataFrame:
@@ -412,62 +443,88 @@ def _orders_path(source: str) -> str:
     return f"{source.rstrip('/')}/sales_orders.parquet"
 
 
-def sales_orders_latest(spark: SparkSession, source: str) -> DataFrame:
-    """Merge all order versions into a fresh current-orders table and read it back."""
-    t = _tables(spark, source)
-    state = new_run_dir(spark, "current-orders")
-    table = f"{state}/current_orders"
-    keyed_table.merge_newest(spark, table, t.sales_orders, "order_id", "updated_at", f"{state}/merge")
-    return keyed_table.read_keyed(spark, table).select(*t.sales_orders.columns)
+def _lines_path(source: str) -> str:
+    return f"{source.rstrip('/')}/order_lines.parquet"
 
 
-def sales_orders_stream_upsert(spark: SparkSession, source: str) -> DataFrame:
-    sink = order_streams.run_order_versions(
-        spark, _orders_path(source), new_run_dir(spark, "order-stream")
-    )
-    return sink.current_orders(spark)
+# Each job below keeps its tables and its progress in ``state``, a folder on shared
+# storage.  Called again with the same folder it takes in only what is new; without
+# one it starts afresh in a folder of its own.
 
 
-def daily_orders_stream(spark: SparkSession, source: str) -> DataFrame:
-    sink = order_streams.run_order_versions(
-        spark, _orders_path(source), new_run_dir(spark, "daily-orders"), derive=["daily"]
-    )
-    return sink.daily(spark)
+def sales_orders_latest(
+    spark: SparkSession, source: str, state: str | None = None
+) -> DataFrame:
+    """Merge all order versions into a current-orders table and read it back."""
+    log = order_streams.order_log(spark, state or new_run_dir(spark, "current-orders"))
+    number = max([-1, *log.numbers()]) + 1
+    order_streams.add_order_versions(log, _tables(spark, source).sales_orders, number)
+    return order_streams.current_orders(log)
 
 
-def top_customers_stream(spark: SparkSession, source: str) -> DataFrame:
-    t = _tables(spark, source)
-    sink = order_streams.run_order_versions(
-        spark, _orders_path(source), new_run_dir(spark, "top-customers"), derive=["spend"], tables=t
+def sales_orders_stream_upsert(
+    spark: SparkSession, source: str, state: str | None = None
+) -> DataFrame:
+    state = state or new_run_dir(spark, "order-stream")
+    return order_streams.update_orders(spark, _orders_path(source), state)
+
+
+def daily_orders_stream(
+    spark: SparkSession, source: str, state: str | None = None
+) -> DataFrame:
+    state = state or new_run_dir(spark, "daily-orders")
+    return order_streams.update_daily_orders(spark, _orders_path(source), state)
+
+
+def top_customers_stream(
+    spark: SparkSession, source: str, state: str | None = None
+) -> DataFrame:
+    state = state or new_run_dir(spark, "top-customers")
+    return order_streams.update_top_customers(
+        spark, _orders_path(source), state, _tables(spark, source)
     )
-    return order_streams.top_customers(sink, spark, t.customers)
 
 
-def incremental_regional_fact(spark: SparkSession, source: str) -> DataFrame:
-    t = _tables(spark, source)
-    sink = order_streams.run_order_versions(
-        spark, _orders_path(source), new_run_dir(spark, "regional-fact"), derive=["fact"], tables=t
+def incremental_regional_fact(
+    spark: SparkSession, source: str, state: str | None = None
+) -> DataFrame:
+    state = state or new_run_dir(spark, "regional-fact")
+    return order_streams.update_regional_fact(
+        spark, _orders_path(source), _lines_path(source), state, _tables(spark, source)
     )
-    return sink.regional_fact(spark)
 
 
-def order_lines_stream_dedup(spark: SparkSession, source: str) -> DataFrame:
-    state = new_run_dir(spark, "line-dedup")
+def order_lines_stream_dedup(
+    spark: SparkSession, source: str, state: str | None = None
+) -> DataFrame:
+    state = state or new_run_dir(spark, "line-dedup")
     return order_streams.run_line_dedup(
-        spark, f"{source.rstrip('/')}/order_lines.parquet", f"{state}/lines", f"{state}/checkpoint"
+        spark, _lines_path(source), f"{state}/lines", f"{state}/checkpoint"
     )
 
 
 # --- batch runs ------------------------------------------------------------------------
 
 
-def sales_reports_batch(spark: SparkSession, source: str) -> DataFrame:
-    """Write the four reports from one snapshot into a fresh folder; their statuses."""
+def sales_reports_batch(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Write the four reports from one snapshot, replacing earlier ones; their statuses."""
     from ledgerspark.reports import run_sales_reports
 
-    return run_sales_reports(spark, _tables(spark, source), new_run_dir(spark, "reports"))
+    return run_sales_reports(spark, source, output or new_run_dir(spark, "reports"))
+
+
+def written_report_cells(spark: SparkSession, source: str) -> DataFrame:
+    """Write the four reports and read their files back, one row per cell."""
+    from ledgerspark.reports import run_sales_reports, written_cells
+
+    output = new_run_dir(spark, "reports")
+    return written_cells(spark, output, run_sales_reports(spark, source, output))
 
 
-def sales_source_load(spark: SparkSession, source: str) -> DataFrame:
-    """Copy the twelve tables with declared schemas into a fresh folder; their row counts."""
-    return load_sources(spark, new_run_dir(spark, "sources"), location=source)
+def sales_source_load(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Copy the twelve tables with declared schemas, replacing earlier copies; their row counts."""
+    return load_sources(spark, target or new_run_dir(spark, "sources"), location=source)

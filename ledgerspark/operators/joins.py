@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, null-safe keys, suffixed columns."""
+"""Join helpers: null-safe keys and suffixed columns."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows``.
-
-    Meant for already materialised, reduced frames (top products, group
-    extremes), where the count is a cheap scan.  Beyond the bound the frame
-    is returned unchanged and the join stays a shuffle join, which adaptive
-    execution can still convert when runtime sizes allow.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where a null key matches a null key (``<=>``).

@@ -4,9 +4,7 @@ A basket is the set of distinct non-null product_id on one order's lines.
 Frequent product sets are mined with Spark's parallel FP-growth: item counts
 first prune every product below the support, then each basket is projected
 onto per-item groups and the conditional FP-trees are grown in parallel, one
-group per task.  Co-occurring pairs are never listed explicitly, so a large
-basket or a product found on a third of all lines does not multiply the rows
-that cross the network; only sets that meet the support are produced.
+group per task.  Where only pairs are wanted they are counted directly.
 """
 
 from __future__ import annotations
@@ -70,9 +68,25 @@ def frequent_product_sets(order_lines: DataFrame, share: float = SET_MIN_SHARE)
 
 
 def product_pair_counts(order_lines: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
-    """Unordered product pairs found together in at least ``min_orders`` orders."""
-    n = order_count(order_lines)
-    found = frequent_sets(baskets(order_lines), min_orders, n)
-    return found.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "orders"
+    """Unordered product pairs found together in at least ``min_orders`` orders.
+
+    A product on fewer orders can be in no such pair and is dropped first.  Each
+    order then has one row per product, which lists that product's pairs only, so
+    a very large order is spread over many rows; the pairs are counted before
+    they are shuffled.
+    """
+    bought = (
+        order_lines.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+        .select("order_id", "product_id")
+        .distinct()
+    )
+    common = bought.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    items = baskets(bought.join(common.select("product_id"), "product_id", "left_semi"))
+    firsts = items.select("items", F.explode("items").alias("product_a"))
+    others = F.filter("items", lambda other: other > F.col("product_a"))
+    return (
+        firsts.select("product_a", F.explode(others).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .where(F.col("orders") >= min_orders)
     )

@@ -2,14 +2,8 @@
 
 Authors and titles form a bipartite graph with one edge per (au_id, title_id)
 of title_authors.  Two authors are in one group when a path of shared titles
-joins them.  The components are found by min-label propagation over the
-edges, never by pairing authors: each round a title takes the smallest label
-among its authors (a grouped min, combined map-side before the shuffle, so a
-title with very many authors costs no more than a sum), then each author takes
-the smallest label among its titles, and then the label that label has
-reached (pointer jumping).  Labels only decrease, and after at most
-(longest shortest path) rounds they stop changing; each author's final label
-is the smallest au_id of its component.
+joins them.  Authors are never paired with each other: each author of a title is
+linked to the title's smallest au_id, a grouped minimum.
 """
 
 from __future__ import annotations
@@ -17,63 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import materialize
+from ledgerspark.operators.components import connected_components
 
-MAX_ROUNDS = 10_000
 
-
-def coauthor_groups(title_authors: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per au_id with ``group_id`` (smallest au_id of its group) and ``group_size``.
-
-    Only authors whose label changed in the previous round (the frontier; every
-    author in the first round) offer it to their titles: min is idempotent, so
-    labels offered before need not be sent again, and the work of a round
-    shrinks with the frontier while adaptive execution broadcasts the small
-    side once it fits.  Each round's labels are written once below the
-    session's checkpoint folder and read back, which cuts the lineage however
-    many rounds run and lets a lost executor restart from the last round.
-    """
-    edges = materialize(
-        title_authors.select("au_id", "title_id")
-        .where(F.col("au_id").isNotNull() & F.col("title_id").isNotNull())
-        .distinct(),
-        "coauthor-edges",
+def coauthor_groups(title_authors: DataFrame) -> DataFrame:
+    """One row per au_id with ``group_id`` (smallest au_id of its group) and ``group_size``."""
+    edges = title_authors.select("au_id", "title_id").where(
+        F.col("au_id").isNotNull() & F.col("title_id").isNotNull()
     )
-    labels = edges.select("au_id").distinct().withColumn("label", F.col("au_id"))
-    frontier = labels
-    for _ in range(max_rounds):
-        title_labels = (
-            edges.join(frontier.select("au_id", "label"), "au_id")
-            .groupBy("title_id")
-            .agg(F.min("label").alias("title_label"))
-        )
-        offered = (
-            edges.join(title_labels, "title_id")
-            .groupBy("au_id")
-            .agg(F.min("title_label").alias("offered"))
-        )
-        moved_to = labels.join(offered, "au_id", "left").select(
-            "au_id",
-            F.col("label").alias("_before"),
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("_new"),
-        )
-        # Pointer jumping: an author also takes the label its new label has
-        # reached, which shortens chains whose ids fall along the chain.
-        jump = moved_to.select(F.col("au_id").alias("_target"), F.col("_new").alias("_jump"))
-        label = F.least(F.col("_new"), F.coalesce(F.col("_jump"), F.col("_new")))
-        updated = materialize(
-            moved_to.join(jump, moved_to["_new"] == jump["_target"], "left").select(
-                "au_id", label.alias("label"), (label < F.col("_before")).alias("_moved")
-            ),
-            "coauthor-labels",
-        )
-        labels = updated.drop("_moved")
-        frontier = updated.where(F.col("_moved"))
-        if frontier.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"co-author labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "au_id", F.col("label").alias("group_id"), "group_size"
+    first = edges.groupBy("title_id").agg(F.min("au_id").alias("_first"))
+    components = connected_components(edges.join(first, "title_id"), "au_id", "_first")
+    labels = (
+        edges.select("au_id")
+        .distinct()
+        .join(components, F.col("au_id") == F.col("node"), "left")
+        .select("au_id", F.coalesce("component", "au_id").alias("group_id"))
     )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("au_id", "group_id", "group_size")

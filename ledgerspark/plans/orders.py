@@ -388,14 +388,13 @@ def late_order_versions(sales_orders: DataFrame, late_after_days: int = 30) -> D
     versions = sales_orders.where(F.col("order_date").isNotNull()).dropDuplicates(
         ["order_id", "updated_at"]
     )
-    lag_seconds = F.unix_timestamp(F.col("updated_at").cast("timestamp")) - F.unix_timestamp(
-        F.col("order_date").cast("timestamp")
-    )
+    # A difference of two times without a zone, so the session's zone has no say.
+    lag_days = F.expr("extract(DAY FROM (updated_at - order_date))")
     late = F.col("updated_at") > F.col("order_date") + F.expr(f"INTERVAL {late_after_days} DAYS")
     return versions.groupBy(month_start("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum(late.cast("int")).cast("bigint").alias("late"),
-        F.max(F.floor(lag_seconds / 86400)).cast("int").alias("max_lag_days"),
+        F.max(lag_days).cast("int").alias("max_lag_days"),
     )
 
 

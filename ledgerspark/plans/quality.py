@@ -13,7 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerspark.sources.batch_log import is_directory
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 # Rules for order lines and title sales, in the order they are checked.
@@ -86,12 +88,9 @@ def classify_title_sales(title_sales: DataFrame, titles: DataFrame) -> DataFrame
     return flagged.select(*title_sales.columns, reason.alias("reason"))
 
 
-def accepted(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).drop("reason")
-
-
-def rejected(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull())
+def with_reason(schema: T.StructType) -> T.StructType:
+    """The schema of a table's rejected rows."""
+    return T.StructType([*schema.fields, T.StructField("reason", T.StringType())])
 
 
 def write_validated(classified: DataFrame, path: str) -> tuple[str, str]:
@@ -101,10 +100,15 @@ def write_validated(classified: DataFrame, path: str) -> tuple[str, str]:
     unchanged, ``<path>/status=quarantine`` the failing rows with their reason.
     """
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    spark = classified.sparkSession
     classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
         path
     )
-    return f"{path}/status=accepted", f"{path}/status=quarantine"
+    folders = f"{path}/status=accepted", f"{path}/status=quarantine"
+    for folder in folders:
+        if not is_directory(spark, folder):  # no such row: an empty table
+            classified.limit(0).write.parquet(folder)
+    return folders
 
 
 def source_schema_check(found: dict[str, DataFrame]) -> list[tuple[str, str, str | None, str | None, str]]:
@@ -140,11 +144,11 @@ def source_schema_check(found: dict[str, DataFrame]) -> list[tuple[str, str, str
 SCHEMA_CHECK_COLUMNS = "table_name string, column_name string, declared_type string, found_type string, status string"
 
 
-def require_schemas_ok(check: DataFrame) -> None:
-    """Raise when any column of the schema check is not 'ok'."""
-    bad = check.where(F.col("status") != "ok").limit(20).collect()
+def require_schemas_ok(check: list[tuple]) -> None:
+    """Raise when any row of ``source_schema_check`` is not 'ok'."""
+    bad = [row for row in check if row[-1] != "ok"]
     if bad:
-        listed = ", ".join(f"{r.table_name}.{r.column_name}: {r.status}" for r in bad)
+        listed = ", ".join(f"{table}.{column}: {status}" for table, column, *_, status in bad)
         raise ValueError(f"source schemas differ from the declared ones: {listed}")
 
 

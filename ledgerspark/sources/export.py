@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_report(
@@ -14,7 +22,8 @@ def write_report(
     """Write a report with a header row, replacing earlier output at ``path``.
 
     CSV keeps empty strings and nulls apart (an empty cell is written as
-    ``""``, a null as nothing).  Spark's commit protocol publishes files only
+    ``""``, a null as nothing) and doubles quotes, so ``read_report`` returns the
+    text as it was.  Spark's commit protocol publishes files only
     when the whole job succeeds, so a report that fails while it is computed
     leaves no partial files.  ``single_file`` funnels the write through one
     task; use it only for reports bounded by reference data (a year x region
@@ -23,10 +32,17 @@ def write_report(
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True).option("emptyValue", '""').option("nullValue", "")
+        writer = writer.options(**CSV_OPTIONS, emptyValue='""')
     writer.format(fmt).save(path)
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A written CSV report with every cell as text."""
+    # With another sign for null, only cells without quotes are null.
+    options = CSV_OPTIONS | {"nullValue": "\0", "multiLine": True}
+    return spark.read.options(**options).csv(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table, replacing earlier output at ``path``."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -1,7 +1,7 @@
 """Loading the twelve source tables into columnar tables.
 
 Each table is read whole with its declared schema, from Parquet files or from
-a database over JDBC (split on its key column where it has a numeric one), and
+a database over JDBC (split on its key column), and
 written as Parquet under the target folder, replacing an earlier copy.  A
 table whose stored columns or types differ from the declared ones is not
 loaded: its row says 'schema_mismatch' and the other tables still load.
@@ -15,13 +15,17 @@ from ledgerspark.sources import jdbc
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 
-# Numeric key columns the large tables are split on for parallel JDBC reads.
+# Key columns the growing tables are split on for parallel JDBC reads.  Sales are
+# split by store: one title alone has many of them.
 SPLIT_KEYS = {
     "sales_orders": "order_id",
     "order_lines": "order_id",
     "products": "product_id",
     "titles": "title_id",
-    "title_sales": "title_id",
+    "title_sales": "stor_id",
+    "customers": "customer_id",
+    "authors": "au_id",
+    "title_authors": "au_id",
     "employee_territories": "employee_id",
 }
 

@@ -1,39 +1,58 @@
 """Streaming jobs over arriving order versions and order lines.
 
-Order versions arrive as Parquet files in any order, late ones included; none
-is dropped for lateness.  Each micro-batch is merged into the current-orders
-table (newest ``updated_at`` per order wins, see ``keyed_table``), and the
-merge's change set (the replaced and the replacing version of every changed
-order) drives the derived tables:
-
-* daily orders and freight per order day and ship country,
-* spend per customer, seller region and year (for the top customers),
-* the regional sales fact, whose rows of a changed order are replaced.
-
-Aggregates are maintained from the change set: the new version adds its
-contribution and the replaced version subtracts its own, so a newer version
-moves an order to its new day, country or customer.  Each batch writes the
-aggregate as a new numbered version; batch k reads version k-1, so a batch
-that is run again after a failure recomputes exactly the same version.
-Progress (which files were read) is kept in the stream's checkpoint below the
-shared checkpoint folder, so a restarted job resumes where it stopped.
+Order versions arrive as Parquet files in any order, late ones included; none is
+dropped for lateness.  Each micro-batch is added to a log of order versions (see
+``sources.batch_log``), and the newest version of an order is its current one.
+Derived tables are kept as logs as well:
+
+* daily orders and freight, and spend per customer, seller region and year, hold
+  what each batch changed: the new version of an order counts up and the version
+  that it replaces counts down.  Readers add the changes up.
+* the regional sales fact holds, for each refresh, all rows of the orders that got
+  a new version or a new line.  Readers take an order's rows from its last refresh.
+
+A batch looks at earlier batches only, so running it again after a stop writes the
+same rows to the same folder.  Which files were read is kept in the stream's
+checkpoint below the job's state folder; a later run reads only new files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerspark.functions.calendar import year_of
+from ledgerspark.operators.versions import latest_version
 from ledgerspark.plans import facts, regional
-from ledgerspark.sources import keyed_table
+from ledgerspark.sources.batch_log import BATCH, BatchLog, is_directory
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS
+from ledgerspark.sources.tables import SourceTables
 
 ORDER_KEY = "order_id"
 ORDER_VERSION = "updated_at"
 FREIGHT_TYPE = "decimal(29,4)"
 SPEND_TYPE = regional.SPEND_TYPE
+#: The log of order versions gets a new base after so many batches.
+COMPACT_EVERY = 50
+
+ORDERS = SOURCE_SCHEMAS["sales_orders"]
+DAILY = (
+    "order_day date, ship_country string, orders bigint, freight decimal(29,4), "
+    "freight_values bigint"
+)
+SPEND = (
+    "customer_id string, region_id int, region_name string, order_year int, "
+    "spend decimal(38,4), orders bigint"
+)
+FACT = (
+    "order_id bigint, order_customer_id string, customer_id string, company_name string, "
+    "order_year int, product_id bigint, product_name string, unit_price decimal(19,4), "
+    "quantity int, line_total decimal(30,4), region_id int, region_name string"
+)
+ORDER_IDS = "order_id bigint"
+REFRESHED = "order_batch bigint, line_batch bigint"
 
 
 def read_stream(
@@ -49,241 +68,234 @@ def read_stream(
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not keyed_table.is_directory(spark, path):
+    if not is_directory(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.parquet(path)
 
 
-def _sign() -> F.Column:
-    return F.when(F.col("_side") == "after", F.lit(1)).otherwise(F.lit(-1))
+def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], state: str) -> None:
+    """Give every batch of new files to ``handle``, keep progress in ``state``, and return."""
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{state}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
-# --- derived tables, each a function of the previous state and a change set ---
+# --- order versions ------------------------------------------------------------
 
 
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("order_day", T.DateType()),
-        T.StructField("ship_country", T.StringType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("freight", T.DecimalType(29, 4)),
-        T.StructField("freight_values", T.LongType()),
-    ]
-)
+def order_log(spark: SparkSession, state: str) -> BatchLog:
+    return BatchLog(spark, f"{state}/orders", ORDERS)
 
 
-def daily_delta(changes: DataFrame) -> DataFrame:
-    """Signed contribution of a change set to orders and freight per day and country."""
-    sign = _sign()
-    return (
-        changes.where(F.col("order_date").isNotNull())
-        .groupBy(F.to_date("order_date").alias("order_day"), "ship_country")
-        .agg(
-            F.sum(sign).cast("long").alias("orders"),
-            F.sum(F.coalesce(F.col("freight"), F.lit(0)) * sign).cast(FREIGHT_TYPE).alias("freight"),
-            F.sum(F.col("freight").isNotNull().cast("int") * sign).cast("long").alias("freight_values"),
-        )
-    )
+def add_order_versions(log: BatchLog, versions: DataFrame, number: int) -> None:
+    """Add the newest version of each order in ``versions`` as one batch."""
+    log.write(latest_version(versions, ORDER_KEY, ORDER_VERSION), number)
+    if number % COMPACT_EVERY == COMPACT_EVERY - 1:
+        log.compact(latest_version(log.read(before=number + 1), ORDER_KEY, ORDER_VERSION), number)
+
 
+def current_orders(log: BatchLog) -> DataFrame:
+    """The newest version of every order."""
+    return latest_version(log.read(), ORDER_KEY, ORDER_VERSION).select(*ORDERS.fieldNames())
 
-def apply_daily_delta(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Previous daily totals plus a delta; groups left without orders drop.
 
-    Grouping treats a null ship country as its own group.  Days x countries is
-    bounded by the calendar and the country list, so each version is small.
+def order_changes(log: BatchLog, number: int) -> DataFrame:
+    """What batch ``number`` changed: ``sign`` 1 for an order's new version and -1 for
+    the one that it replaces.
+
+    A version that is not newer than those of earlier batches changes nothing.
     """
-    parts = delta if previous is None else previous.unionByName(delta)
-    summed = parts.groupBy("order_day", "ship_country").agg(
-        F.sum("orders").cast("long").alias("orders"),
-        F.sum("freight").cast(FREIGHT_TYPE).alias("freight"),
-        F.sum("freight_values").cast("long").alias("freight_values"),
+    incoming = log.read(after=number - 1, before=number + 1)
+    earlier = log.read(before=number).join(incoming.select(ORDER_KEY), ORDER_KEY, "left_semi")
+    stored = latest_version(earlier, ORDER_KEY, ORDER_VERSION)
+    incoming, stored = incoming.drop(BATCH), stored.drop(BATCH)
+    other = f"_{ORDER_VERSION}"
+
+    def beside(rows: DataFrame) -> DataFrame:
+        return rows.select(ORDER_KEY, F.col(ORDER_VERSION).alias(other))
+
+    new = incoming.join(beside(stored), ORDER_KEY, "left").where(
+        F.col(other).isNull() | (F.col(ORDER_VERSION) > F.col(other))
+    )
+    old = stored.join(beside(incoming), ORDER_KEY).where(F.col(ORDER_VERSION) < F.col(other))
+    columns = ORDERS.fieldNames()
+    return new.select(*columns, F.lit(1).alias("sign")).unionAll(
+        old.select(*columns, F.lit(-1).alias("sign"))
     )
-    return summed.where(F.col("orders") > 0)
 
 
-def daily_report(daily: DataFrame) -> DataFrame:
-    """The published form: freight is null where no order of the group has one."""
-    return daily.select(
-        "order_day",
-        "ship_country",
-        "orders",
-        F.when(F.col("freight_values") > 0, F.col("freight")).cast(FREIGHT_TYPE).alias("freight"),
+# --- totals from changes ---------------------------------------------------------
+
+
+def daily_changes(changes: DataFrame) -> DataFrame:
+    """Change in orders and freight per day and country."""
+    sign = F.col("sign")
+    return (
+        changes.where(F.col("order_date").isNotNull())
+        .groupBy(F.to_date("order_date").alias("order_day"), "ship_country")
+        .agg(
+            F.sum(sign).alias("orders"),
+            F.sum(F.coalesce(F.col("freight"), F.lit(0)) * sign).alias("freight"),
+            F.sum(F.col("freight").isNotNull().cast("int") * sign).alias("freight_values"),
+        )
     )
 
 
-SPEND_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("region_id", T.IntegerType()),
-        T.StructField("region_name", T.StringType()),
-        T.StructField("order_year", T.IntegerType()),
-        T.StructField("spend", T.DecimalType(38, 4)),
-        T.StructField("orders", T.LongType()),
-    ]
-)
+def daily_totals(changes: DataFrame) -> DataFrame:
+    """Orders and freight per day and country; freight is null where no order has one."""
+    freight = F.when(F.sum("freight_values") > 0, F.sum("freight")).cast(FREIGHT_TYPE)
+    return (
+        changes.groupBy("order_day", "ship_country")
+        .agg(F.sum("orders").cast("long").alias("orders"), freight.alias("freight"))
+        .where(F.col("orders") > 0)
+    )
 
 
-def spend_delta(changes: DataFrame, order_lines: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Signed contribution of a change set to spend per customer, region and year.
+def spend_changes(changes: DataFrame, order_lines: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Change in spend per customer, region and year.
 
-    Only the lines of changed orders are read (a semi join on the change set's
-    order ids); they are summed per order before joining back, and orders fan
-    out to their seller regions through the broadcast bridge.
+    Only the lines of changed orders are read; they are summed per order before
+    joining back, and orders fan out to their seller regions through the
+    broadcast bridge.
     """
     versions = changes.select(
-        ORDER_KEY, "customer_id", "employee_id", year_of("order_date").alias("order_year"), "_side"
+        ORDER_KEY, "customer_id", "employee_id", year_of("order_date").alias("order_year"), "sign"
     ).where(F.col("customer_id").isNotNull() & F.col("order_year").isNotNull())
-    changed_ids = versions.select(ORDER_KEY).distinct()
-    totals = facts.per_order_lines(order_lines.join(changed_ids, ORDER_KEY, "left_semi")).select(
-        ORDER_KEY, "order_total"
-    )
-    sign = _sign()
+    lines = order_lines.join(versions.select(ORDER_KEY), ORDER_KEY, "left_semi")
+    totals = facts.per_order_lines(lines).select(ORDER_KEY, "order_total")
+    spend: Column = F.sum(F.coalesce(F.col("order_total"), F.lit(0)) * F.col("sign"))
     return (
         versions.join(totals, ORDER_KEY, "left")
         .join(F.broadcast(bridge), "employee_id")
         .groupBy("customer_id", "region_id", "region_name", "order_year")
-        .agg(
-            F.sum(F.coalesce(F.col("order_total"), F.lit(0)) * sign).cast(SPEND_TYPE).alias("spend"),
-            F.sum(sign).cast("long").alias("orders"),
-        )
+        .agg(spend.alias("spend"), F.sum("sign").alias("orders"))
     )
 
 
-def apply_spend_delta(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Previous spend totals plus a delta; groups left without orders drop."""
-    parts = delta if previous is None else previous.unionByName(delta)
-    summed = parts.groupBy("customer_id", "region_id", "region_name", "order_year").agg(
-        F.sum("spend").cast(SPEND_TYPE).alias("spend"),
-        F.sum("orders").cast("long").alias("orders"),
+def spend_totals(changes: DataFrame) -> DataFrame:
+    """Spend per customer, region and year with at least one order."""
+    return (
+        changes.groupBy("customer_id", "region_id", "region_name", "order_year")
+        .agg(F.sum("spend").cast(SPEND_TYPE).alias("spend"), F.sum("orders").alias("orders"))
+        .where(F.col("orders") > 0)
     )
-    return summed.where(F.col("orders") > 0)
 
 
-# --- the micro-batch handler ---------------------------------------------------
+# --- jobs --------------------------------------------------------------------------
 
 
-class OrderVersionsSink:
-    """``foreachBatch`` handler keeping the current orders and derived tables.
+def _bridge(tables: SourceTables) -> DataFrame:
+    return facts.employee_region_bridge(
+        tables.employee_territories, tables.territories, tables.regions
+    )
 
-    ``state`` is a folder on shared storage owned by this job.  ``derive``
-    names the derived tables to keep: any of 'daily', 'spend', 'fact'.  The
-    static tables the derived tables join (lines, customers, products, seller
-    regions) come from ``tables``.
-    """
 
-    def __init__(self, state: str, derive=(), tables=None, buckets: int = keyed_table.DEFAULT_BUCKETS):
-        self.state = state.rstrip("/")
-        self.derive = set(derive)
-        self.tables = tables
-        self.buckets = buckets
-
-    @property
-    def current_path(self) -> str:
-        return f"{self.state}/current_orders"
-
-    def _versioned(self, spark, name, batch_id, schema, delta, apply) -> None:
-        base = f"{self.state}/{name}"
-        earlier = [v for v in keyed_table.committed_versions(spark, base) if v < batch_id]
-        previous = (
-            keyed_table.read_version(spark, base, earlier[-1], schema) if earlier else None
-        )
-        keyed_table.write_version(apply(previous, delta), base, batch_id)
+def update_orders(
+    spark: SparkSession, orders_path: str, state: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Take in all new order versions; returns the current orders."""
+    log = order_log(spark, state)
+    stream = read_stream(spark, orders_path, "sales_orders", max_files_per_trigger)
+    run_available(stream, lambda batch, number: add_order_versions(log, batch, number), state)
+    return current_orders(log)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        work = f"{self.state}/batches/{batch_id}"
-        changes = keyed_table.merge_newest(
-            spark, self.current_path, batch, ORDER_KEY, ORDER_VERSION, work, self.buckets
-        )
-        if "daily" in self.derive:
-            self._versioned(
-                spark, "daily", batch_id, DAILY_SCHEMA, daily_delta(changes), apply_daily_delta
-            )
-        if "spend" in self.derive:
-            t = self.tables
-            bridge = facts.employee_region_bridge(t.employee_territories, t.territories, t.regions)
-            delta = spend_delta(changes, t.order_lines, bridge)
-            self._versioned(spark, "spend", batch_id, SPEND_SCHEMA, delta, apply_spend_delta)
-        if "fact" in self.derive:
-            t = self.tables
-            bridge = facts.employee_region_bridge(t.employee_territories, t.territories, t.regions)
-            after = changes.where(F.col("_side") == "after").drop("_side")
-            rows = facts.regional_sales_fact(after, t.order_lines, t.customers, t.products, bridge)
-            keyed_table.replace_rows(
-                spark, f"{self.state}/regional_fact", rows, ORDER_KEY, f"{work}/fact-stage", self.buckets
-            )
-
-    # --- reading the kept tables --------------------------------------------
-
-    def current_orders(self, spark: SparkSession) -> DataFrame:
-        found = keyed_table.read_keyed(spark, self.current_path)
-        if found is None:
-            return spark.createDataFrame([], SOURCE_SCHEMAS["sales_orders"])
-        return found.select(*SOURCE_SCHEMAS["sales_orders"].fieldNames())
-
-    def _latest(self, spark, name, schema) -> DataFrame:
-        base = f"{self.state}/{name}"
-        versions = keyed_table.committed_versions(spark, base)
-        if not versions:
-            return spark.createDataFrame([], schema)
-        return keyed_table.read_version(spark, base, versions[-1], schema)
-
-    def daily(self, spark: SparkSession) -> DataFrame:
-        return daily_report(self._latest(spark, "daily", DAILY_SCHEMA))
-
-    def spend(self, spark: SparkSession) -> DataFrame:
-        return self._latest(spark, "spend", SPEND_SCHEMA)
-
-    def regional_fact(self, spark: SparkSession) -> DataFrame:
-        found = keyed_table.read_keyed(spark, f"{self.state}/regional_fact")
-        if found is None:
-            return spark.createDataFrame([], FACT_COLUMNS)
-        return found.select(*[c.split(" ")[0] for c in FACT_COLUMNS.split(", ")])
-
-
-FACT_COLUMNS = (
-    "order_id bigint, order_customer_id string, customer_id string, company_name string, "
-    "order_year int, product_id bigint, product_name string, unit_price decimal(19,4), "
-    "quantity int, line_total decimal(30,4), region_id int, region_name string"
-)
+
+def _keep_totals(spark, orders_path, state, max_files_per_trigger, totals, change) -> None:
+    log = order_log(spark, state)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        add_order_versions(log, batch, number)
+        totals.write(change(order_changes(log, number)), number)
+
+    stream = read_stream(spark, orders_path, "sales_orders", max_files_per_trigger)
+    run_available(stream, handle, state)
+
+
+def update_daily_orders(
+    spark: SparkSession, orders_path: str, state: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Take in all new order versions; returns orders and freight per day and country."""
+    totals = BatchLog(spark, f"{state}/daily", DAILY)
+    _keep_totals(spark, orders_path, state, max_files_per_trigger, totals, daily_changes)
+    return daily_totals(totals.read())
 
 
-def run_order_versions(
+def update_top_customers(
     spark: SparkSession,
     orders_path: str,
     state: str,
-    derive=(),
-    tables=None,
+    tables: SourceTables,
     max_files_per_trigger: int | None = None,
-    buckets: int = keyed_table.DEFAULT_BUCKETS,
-) -> OrderVersionsSink:
-    """Process every order-version file not yet processed, then stop.
-
-    Runs the stream with an available-now trigger: all files present at start
-    are read (in batches of ``max_files_per_trigger``) and merged, progress is
-    committed to ``<state>/checkpoint``, and the call returns.  Calling it
-    again later picks up only files that arrived since.
-    """
-    sink = OrderVersionsSink(state, derive, tables, buckets)
-    query = (
-        read_stream(spark, orders_path, "sales_orders", max_files_per_trigger)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{sink.state}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+) -> DataFrame:
+    """Take in all new order versions; returns the top customers per region and year."""
+    totals = BatchLog(spark, f"{state}/spend", SPEND)
+
+    def change(changes: DataFrame) -> DataFrame:
+        return spend_changes(changes, tables.order_lines, _bridge(tables))
+
+    _keep_totals(spark, orders_path, state, max_files_per_trigger, totals, change)
+    names = tables.customers.select("customer_id", "company_name")
+    return regional.top_customers_by_region_year(
+        spend_totals(totals.read()).join(names, "customer_id", "left")
     )
-    query.awaitTermination()
-    return sink
 
 
-def top_customers(sink: OrderVersionsSink, spark: SparkSession, customers: DataFrame) -> DataFrame:
-    """Top customers per seller region and year from the kept spend totals."""
-    totals = sink.spend(spark).join(
-        customers.select("customer_id", "company_name"), "customer_id", "left"
+def update_regional_fact(
+    spark: SparkSession,
+    orders_path: str,
+    lines_path: str,
+    state: str,
+    tables: SourceTables,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Take in all new order versions and order lines; returns the regional sales fact.
+
+    Orders with a new version or a new line get new rows; all others keep theirs.
+    ``tables`` supplies customers, products and seller regions.
+    """
+    update_orders(spark, orders_path, state, max_files_per_trigger)
+    orders = order_log(spark, state)
+    new_lines = BatchLog(spark, f"{state}/lines", ORDER_IDS)
+    run_available(
+        read_stream(spark, lines_path, "order_lines", max_files_per_trigger),
+        lambda batch, number: new_lines.write(batch.select(ORDER_KEY).distinct(), number),
+        f"{state}/lines",
     )
-    return regional.top_customers_by_region_year(totals)
+    touched = BatchLog(spark, f"{state}/fact_orders", ORDER_IDS)
+    fact = BatchLog(spark, f"{state}/fact", FACT)
+    refreshed = BatchLog(spark, f"{state}/refreshed", REFRESHED)  # complete refreshes
+    done = refreshed.read().orderBy(F.desc(BATCH)).first()
+    orders_done, lines_done = (done.order_batch, done.line_batch) if done else (-1, -1)
+    order_batch, line_batch = (max([-1, *log.numbers()]) for log in (orders, new_lines))
+    number = done[BATCH] + 1 if done else 0
+    if (order_batch, line_batch) != (orders_done, lines_done):
+        since = [
+            log.read(after=last).select(ORDER_KEY)
+            for log, last in ((orders, orders_done), (new_lines, lines_done))
+        ]
+        touched.write(since[0].unionAll(since[1]).distinct(), number)
+        ids = touched.read(after=number - 1, before=number + 1).select(ORDER_KEY)
+        # Opened only now, so it has every line that the stream has seen.
+        lines = spark.read.schema(SOURCE_SCHEMAS["order_lines"]).parquet(lines_path)
+        rows = facts.regional_sales_fact(
+            current_orders(orders).join(ids, ORDER_KEY, "left_semi"),
+            lines.join(ids, ORDER_KEY, "left_semi"),
+            tables.customers,
+            tables.products,
+            _bridge(tables),
+        )
+        fact.write(rows, number)
+        progress = spark.createDataFrame([(order_batch, line_batch)], REFRESHED)
+        refreshed.write(progress, number)
+    last = touched.read(before=number + 1).groupBy(ORDER_KEY).agg(F.max(BATCH).alias(BATCH))
+    rows = fact.read(before=number + 1).join(last, [ORDER_KEY, BATCH], "left_semi")
+    return rows.drop(BATCH).select(*fact.columns)
 
 
 def run_line_dedup(

@@ -97,3 +97,22 @@ def test_coauthor_chain_and_singletons(spark):
         "a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4),
         "x": ("x", 2), "y": ("x", 2), "z": ("z", 1),
     }
+
+
+def test_pairs_of_large_standing_orders(spark):
+    """Twenty equal orders of 30 products hold 435 pairs, and a billion larger sets."""
+    rows = [(order, product) for order in range(20) for product in range(30)]
+    rows += [(99, 1), (99, None), (None, 1)]
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    found = baskets.product_pair_counts(lines).collect()
+    assert len(found) == 435
+    assert {r.orders for r in found} == {20} and all(r.product_a < r.product_b for r in found)
+
+
+def test_long_chain_of_coauthors(spark):
+    rows = [(f"A{(i * 7919) % 2000:04d}", i) for i in range(2000)]
+    rows += [(f"A{((i + 1) * 7919) % 2000:04d}", i) for i in range(1999)] + [("Z", 5000), (None, 1)]
+    authors = spark.createDataFrame(rows, "au_id string, title_id bigint")
+    found = {r.au_id: (r.group_id, r.group_size) for r in coauthors.coauthor_groups(authors).collect()}
+    assert found.pop("Z") == ("Z", 1)
+    assert len(found) == 2000 and set(found.values()) == {("A0000", 2000)}

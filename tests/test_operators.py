@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.money import line_total, render_amount, share_amount, sum_or_zero
 from ledgerspark.functions.text import fold_key, full_name, text_or_none
 from ledgerspark.operators.aggregates import first_non_null_by, ordered_string_agg
-from ledgerspark.operators.joins import broadcast_if_small, join_null_safe, join_with_suffixes
+from ledgerspark.operators.joins import join_null_safe, join_with_suffixes
 from ledgerspark.operators.pivots import pivot_cells, pivot_strict
 from ledgerspark.operators.ranking import count_strictly_below
 from ledgerspark.operators.selection import (
@@ -154,18 +154,6 @@ def test_join_with_suffixes_renames_clashing_columns(spark):
     assert joined.count() == 4
 
 
-def test_broadcast_if_small_checks_the_bound(spark):
-    df = spark.range(50)
-    small = broadcast_if_small(df, max_rows=50)
-    large = broadcast_if_small(df, max_rows=49)
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(small) and not hinted(large)
-    assert small.count() == large.count() == 50
-
-
 def test_latest_version_and_history(spark):
     rows = [(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (1, 3, "c"), (2, 5, "x"), (3, None, "n")]
     df = spark.createDataFrame(rows, "k int, v int, payload string")

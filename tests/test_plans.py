@@ -4,11 +4,12 @@ and rows a query needs."""
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import jobs
-from ledgerspark.plans.reference_sql import names
 from ledgerspark.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -16,23 +17,35 @@ from tests.conftest import data_dir
 # evaluate Python one row at a time.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-# Queries that run streams or incremental merges when built; their batch
-# equivalents are checked instead.
+# Queries that run streams, merges or writes when built and return what they stored;
+# the plans inside them are those of the other queries.
 BUILT_BY_RUNNING = {
+    "order_lines_accepted",
+    "order_lines_quarantine",
+    "order_version_history",
+    "sales_orders_latest",
+    "sales_reports_batch",
+    "sales_source_load",
+    "title_sales_quarantine",
+    "written_report_cells",
     "daily_orders_stream",
     "incremental_regional_fact",
     "order_lines_stream_dedup",
     "sales_orders_stream_upsert",
     "top_customers_stream",
-    "jdbc_partitioned_extract",
 }
+QUERIES = [
+    name
+    for name, function in inspect.getmembers(jobs, inspect.isfunction)
+    if function.__module__ == jobs.__name__ and not name.startswith("_")
+]
 
 
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [n for n in names() if n not in BUILT_BY_RUNNING])
+@pytest.mark.parametrize("name", [n for n in QUERIES if n not in BUILT_BY_RUNNING])
 def test_no_all_pairs_join_or_row_python(spark, name):
     plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for operator in FORBIDDEN:

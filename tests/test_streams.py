@@ -11,8 +11,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark import jobs
 from ledgerspark.plans.reference_sql import reference_sql
-from ledgerspark.sources import keyed_table
+from ledgerspark.sources.batch_log import BATCH
+from ledgerspark.sources.schemas import SOURCE_SCHEMAS
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming import orders as order_streams
 from tests.conftest import data_dir, duck_for, rows_of_duck, rows_of_spark
@@ -59,76 +61,111 @@ def test_order_streams_survive_restart(spark, arrivals, tmp_path):
     source, batches = arrivals
     tables = SourceTables(spark, source)
     landing = str(tmp_path / "landing")
-    state = str(tmp_path / "state")
-    derive = ["daily", "spend", "fact"]
+    con = duck_for(source)
+
+    def run_all():
+        folder = str(tmp_path)
+        return {
+            "sales_orders_latest": order_streams.update_orders(spark, landing, f"{folder}/a", 1),
+            "daily_orders_stream": order_streams.update_daily_orders(
+                spark, landing, f"{folder}/b", 1
+            ),
+            "top_customers_by_region_year": order_streams.update_top_customers(
+                spark, landing, f"{folder}/c", tables, 1
+            ),
+        }
 
     _deliver([f for b in batches[:3] for f in b], landing)
-    order_streams.run_order_versions(spark, landing, state, derive, tables, max_files_per_trigger=1)
-    # The job stops; more files land; a new run resumes from the checkpoint.
+    run_all()
+    # The jobs stop; more files land; new runs resume from the checkpoints.
     _deliver([f for b in batches[3:] for f in b], landing)
-    sink = order_streams.run_order_versions(
-        spark, landing, state, derive, tables, max_files_per_trigger=1
-    )
+    run_all()
     # A run with nothing new changes nothing.
-    order_streams.run_order_versions(spark, landing, state, derive, tables)
-
-    con = duck_for(source)
-    assert rows_of_spark(sink.current_orders(spark)) == rows_of_duck(
-        con, reference_sql("sales_orders_latest")
-    )
-    assert rows_of_spark(sink.daily(spark)) == rows_of_duck(
-        con, reference_sql("daily_orders_stream")
-    )
-    assert rows_of_spark(order_streams.top_customers(sink, spark, tables.customers)) == rows_of_duck(
-        con, reference_sql("top_customers_by_region_year")
-    )
-    assert rows_of_spark(sink.regional_fact(spark)) == rows_of_duck(
-        con, reference_sql("regional_sales_fact")
-    )
+    for name, found in run_all().items():
+        assert rows_of_spark(found) == rows_of_duck(con, reference_sql(name)), name
 
 
-def test_replayed_batch_gives_same_tables(spark, tmp_path):
-    """A micro-batch run twice (as after a failure before its commit) counts once."""
-    source = data_dir("odd")
+def test_regional_fact_takes_late_lines(spark, arrivals, tmp_path):
+    """Lines that arrive after their order, in several runs, end up in the fact."""
+    source, batches = arrivals
     tables = SourceTables(spark, source)
-    orders = tables.sales_orders
-    first = orders.where(F.col("order_id") % 2 == 0)
-    second = orders.where(F.col("order_id") % 2 == 1).unionByName(first.limit(5))
-    sink = order_streams.OrderVersionsSink(str(tmp_path / "state"), ["daily", "spend"], tables)
-    sink(first, 0)
-    sink(first, 0)
-    sink(second, 1)
-    sink(second, 1)
-    con = duck_for(source)
-    assert rows_of_spark(sink.current_orders(spark)) == rows_of_duck(
-        con, reference_sql("sales_orders_latest")
+    lines = _split_into_files(spark, tables.order_lines, str(tmp_path / "split"), 4, seed=5)
+    orders, landing, state = (str(tmp_path / name) for name in ("orders", "lines", "state"))
+    arrivals_by_run = [(batches[:2], lines[:1]), (batches[2:], []), ([], lines[1:3]), ([], lines[3:])]
+    for new_orders, new_lines in arrivals_by_run:
+        _deliver([f for b in new_orders for f in b], orders)
+        _deliver([f for b in new_lines for f in b], landing)
+        found = order_streams.update_regional_fact(spark, orders, landing, state, tables)
+    want = rows_of_duck(duck_for(source), reference_sql("regional_sales_fact"))
+    assert rows_of_spark(found) == want
+
+
+VERSIONS = "order_id bigint, ship_name string, ship_country string, updated_at string"
+
+
+def _versions(spark, rows):
+    """Order versions from (order, name, country, time); other columns are null."""
+    frame = spark.createDataFrame(rows, VERSIONS)
+    frame = frame.withColumn("updated_at", F.to_timestamp_ntz("updated_at"))
+    names = {f.name: f.dataType for f in SOURCE_SCHEMAS["sales_orders"].fields}
+    return frame.select(
+        *[frame[n] if n in frame.columns else F.lit(None).cast(t).alias(n) for n, t in names.items()]
     )
-    assert rows_of_spark(sink.daily(spark)) == rows_of_duck(
-        con, reference_sql("daily_orders_stream")
-    )
-
 
-def test_older_version_never_replaces_newer(spark, tmp_path):
-    rows = [
-        (1, "new", "2024-05-02 00:00:00"),
-        (2, "only", "2024-01-01 00:00:00"),
-    ]
-    older = [(1, "old", "2024-05-01 00:00:00"), (1, "old", "2024-05-01 00:00:00")]
-    schema = "order_id bigint, ship_name string, updated_at string"
 
-    def frame(data):
-        return spark.createDataFrame(data, schema).withColumn(
-            "updated_at", F.to_timestamp_ntz("updated_at")
-        )
-
-    table = str(tmp_path / "current")
-    keyed_table.merge_newest(spark, table, frame(rows), "order_id", "updated_at", str(tmp_path / "w1"))
-    changes = keyed_table.merge_newest(
-        spark, table, frame(older), "order_id", "updated_at", str(tmp_path / "w2")
-    )
-    assert changes.count() == 0
-    got = {r.order_id: r.ship_name for r in keyed_table.read_keyed(spark, table).collect()}
-    assert got == {1: "new", 2: "only"}
+def test_stopped_and_repeated_batches_lose_nothing(spark, tmp_path):
+    first = [(i, "new", "NO", "2024-05-02 00:00:00") for i in range(50)]
+    older = [(1, "old", "SE", "2024-05-01 00:00:00")] * 2
+    newer = [(2, "newer", "SE", "2024-06-01 00:00:00"), (90, "other", "SE", "2024-06-01 00:00:00")]
+    log = order_streams.order_log(spark, str(tmp_path))
+
+    def stopped_write(number):
+        """A folder as a write leaves it that stops before its end."""
+        folder = tmp_path / "orders" / f"batch={number}"
+        folder.mkdir(parents=True)
+        (folder / "part-00000.parquet").write_bytes(b"cut off")
+
+    def names():
+        return {r.order_id: r.ship_name for r in order_streams.current_orders(log).collect()}
+
+    assert names() == {}  # stopped before the first batch
+    stopped_write(0)
+    assert names() == {}
+    order_streams.add_order_versions(log, _versions(spark, first), 0)
+    order_streams.add_order_versions(log, _versions(spark, older), 1)
+    expected = {i: "new" for i in range(50)}
+    assert names() == expected
+    stopped_write(2)
+    assert names() == expected
+    for _ in range(2):  # the batch is repeated after the stop, and once more
+        order_streams.add_order_versions(log, _versions(spark, newer), 2)
+        assert names() == {**expected, 2: "newer", 90: "other"}
+    changes = order_streams.order_changes(log, 2).select("order_id", "ship_name", "sign").collect()
+    assert sorted(map(tuple, changes)) == [(2, "new", -1), (2, "newer", 1), (90, "other", 1)]
+    assert order_streams.order_changes(log, 1).count() == 0
+    # A small batch writes only its own rows.
+    assert spark.read.parquet(str(tmp_path / "orders" / "batch=2")).count() == 2
+
+
+def test_new_base_replaces_earlier_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_streams, "COMPACT_EVERY", 2)
+    log = order_streams.order_log(spark, str(tmp_path))
+    for number in range(5):
+        time = f"2024-01-0{number + 1} 00:00:00"
+        order_streams.add_order_versions(log, _versions(spark, [(1, f"v{number}", "NO", time)]), number)
+    assert {r[BATCH] for r in log.read().collect()} == {3, 4}
+    assert [r.ship_name for r in order_streams.current_orders(log).collect()] == ["v4"]
+    signs = {(r.ship_name, r.sign) for r in order_streams.order_changes(log, 4).collect()}
+    assert signs == {("v4", 1), ("v3", -1)}
+
+
+def test_jobs_resume_in_their_folder(spark, tmp_path):
+    source, state = data_dir("odd"), str(tmp_path / "state")
+    first = rows_of_spark(jobs.incremental_regional_fact(spark, source, state))
+    assert rows_of_spark(jobs.incremental_regional_fact(spark, source, state)) == first
+    assert len(glob.glob(f"{state}/fact/batch=*")) == 1  # nothing new, nothing written
+    merged = rows_of_spark(jobs.sales_orders_latest(spark, source, f"{state}/merge"))
+    assert rows_of_spark(jobs.sales_orders_latest(spark, source, f"{state}/merge")) == merged
 
 
 def test_line_dedup_across_restart(spark, tmp_path):
