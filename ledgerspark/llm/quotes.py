@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import materialize, release, write_intermediate
+from ledgerspark.session import materialize
 
 _QUOTE = r"^(?:[ \t]*>)+[ \t]?"
 
@@ -91,37 +91,35 @@ def _positions(messages: DataFrame, parents: DataFrame) -> DataFrame:
     """``id``, ``top`` (first message of the conversation) and ``turn`` (answers down
     from it).
 
-    Each pass doubles how far every message looks up.  A parent's id is smaller
-    than its answer's, so there are no circles.
+    Each pass doubles how far a message looks up, and takes only those that have not
+    reached the top yet.  A parent's id is smaller than its answer's, so there are
+    no circles.
     """
-    spark = messages.sparkSession
     start = messages.select("id").join(parents, "id", "left")
-    path = write_intermediate(
+    step = materialize(
         start.select(
             "id",
             F.coalesce("parent", "id").alias("top"),
             F.col("parent").isNotNull().cast("int").alias("turn"),
+            F.col("parent").isNotNull().alias("open"),
         ),
         "replies",
     )
-    while True:
-        current = spark.read.parquet(path)
-        above = current.where("top <> id").select(
-            F.col("id").alias("_id"), F.col("top").alias("_top"), F.col("turn").alias("_turn")
-        )
-        moved = current.join(above, F.col("top") == F.col("_id"), "left")
-        if moved.where("_id is not null").isEmpty():
-            return current
-        following = write_intermediate(
-            moved.select(
+    placed = step.where("not open")
+    while not step.where("open").isEmpty():
+        current = step.where("open")
+        above = placed.unionAll(current).toDF("_id", "_top", "_turn", "_open")
+        step = materialize(
+            current.join(above, F.col("top") == F.col("_id")).select(
                 "id",
-                F.coalesce("_top", "top").alias("top"),
-                (F.col("turn") + F.coalesce("_turn", F.lit(0))).alias("turn"),
+                F.col("_top").alias("top"),
+                (F.col("turn") + F.col("_turn")).alias("turn"),
+                F.col("_open").alias("open"),
             ),
             "replies",
         )
-        release(spark, path)
-        path = following
+        placed = placed.unionAll(step.where("not open"))
+    return placed.drop("open")
 
 
 def link_quotations(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
