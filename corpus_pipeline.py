@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.batches import text_version
 from ledgerspark.llm.bpe_chunks import encode_and_decode
 from ledgerspark.llm.decontaminate import benchmark_matches
 from ledgerspark.llm.language_id import UNDETERMINED, identify_language, language_profiles
@@ -40,21 +41,28 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return left.withColumn("n_chars", n_chars.cast("long")).select(*docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``: its id and text version, so that a null or repeated id
+    is never taken for another document."""
+    return docs.withColumn("_row", F.struct("doc_id", text_version("text").alias("version")))
+
+
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id.
+    """Of each group of near-duplicates the document with the smallest id (null first).
 
-    Rows that share an id are one document; one without an id stays.
+    Rows that repeat both id and text are one document, and one of them stays.
     """
-    found = near_duplicates(docs)
-    others = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_key(docs)
+    others = near_duplicates(rows, key="_row").where("_row <> component_id").select("_row")
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the folder's ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    leaks = benchmark_matches(docs, benchmark).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_key(docs)
+    leaks = benchmark_matches(rows, benchmark, key="_row").select("_row")
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprints(
     documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """``key`` and ``fingerprint`` (signed 64-bit) of every document."""
+    """``key`` (the documents' own) and ``fingerprint`` (signed 64-bit) of every document."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -65,8 +65,8 @@ def fingerprints(
                 [block.column("key"), pa.array(found, pa.int64())], ["key", "fingerprint"]
             )
 
-    rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(hashed, "key long, fingerprint long")
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(hashed, rows.select("key").schema.add("fingerprint", "long"))
 
 
 def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -190,7 +190,8 @@ def near_duplicates(
     ``component_id`` is the smallest key that a document reaches over links,
     itself included.  Null and empty texts have fingerprint 0 and are linked like
     any others.  Every row counts, also one that repeats a key or has none; a
-    component in which no row has a key has a null ``component_id``.
+    component in which no row has a key has a null ``component_id``.  Keys can be of
+    any type that has an order, structs included.
     """
     hashed = materialize(fingerprints(documents, key, text, words), "fingerprints")
     groups = hashed.groupBy("fingerprint").agg(F.min("key").alias("_least"))

@@ -165,3 +165,22 @@ def test_stages_take_odd_and_no_rows(spark, folder, stage):
     for rows in (docs.limit(0), odd):
         assert stage[1](spark, rows, folder).columns == docs.columns
         assert stage[1](spark, rows, folder).count() <= rows.count()
+
+
+def test_stages_tell_rows_with_one_id_apart(spark, folder):
+    """An id that two texts share, or that is missing, never decides about another row."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    (item,) = spark.read.parquet(f"{folder}/benchmark.parquet").select("text").first()
+    rng = random.Random(7)
+    first, second, third = (prose(rng, "en", 60) for _ in range(3))
+    rows = [(3, first), (5, first), (5, second), (5, second), (None, third), (5, item), (None, item)]
+    rows = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], docs.schema)
+    stages = dict(corpus_pipeline.STAGES)
+
+    def left(name):
+        found = stages[name](spark, rows, folder).select("doc_id", "text").collect()
+        return sorted(map(tuple, found), key=str)
+
+    kept = [(3, first), (5, second), (None, third)]
+    assert left("near-duplicates") == sorted([*kept, (None, item)], key=str)
+    assert left("benchmark decontamination") == sorted([*kept, (5, first), (5, second)], key=str)
