@@ -34,9 +34,14 @@ def _line_starts(hashes: Column, lines: int) -> Column:
     return F.array_distinct(inner)
 
 
-def chunk_spans(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame:
+def _joined(lines: Column, span: Column) -> Column:
+    """The text of the lines from ``first`` on, ``size`` of them."""
+    return F.array_join(F.slice(lines, span["first"] + 1, span["size"]), "\n")
+
+
+def chunk_spans(documents: DataFrame, lines: int = CHUNK_LINES, texts: bool = True) -> DataFrame:
     """One row per chunk of two lines or more: ``key``, ``version``, ``first`` (line
-    number), ``size``, ``digest`` and the ``chunk`` itself.
+    number), ``size``, ``digest`` and, with ``texts``, the ``chunk`` itself.
 
     ``documents`` have ``key``, ``version`` and ``text``.
     """
@@ -53,26 +58,25 @@ def chunk_spans(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame:
         ),
         lambda s: s["size"] > 1,
     )
-    digests = F.transform(
-        spans,
-        lambda s: F.struct(
-            s["first"].alias("first"),
-            s["size"].alias("size"),
-            F.xxhash64(F.slice("hashes", s["first"] + 1, s["size"])).alias("digest"),
-        ),
-    )
-    spans = starts.select("key", "version", "lines", F.inline(digests))
-    chunk = F.array_join(F.slice("lines", F.col("first") + 1, F.col("size")), "\n")
-    return spans.select("key", "version", "first", "size", "digest", chunk.alias("chunk"))
+
+    def described(s: Column) -> Column:
+        first, size = s["first"], s["size"]
+        digest = F.xxhash64(F.slice("hashes", first + 1, size))
+        fields = [first.alias("first"), size.alias("size"), digest.alias("digest")]
+        if texts:
+            fields.append(_joined(F.col("lines"), s).alias("chunk"))
+        return F.struct(*fields)
+
+    # A row of its own for each chunk must not carry the whole text along.
+    return starts.select("key", "version", F.inline(F.transform(spans, described)))
 
 
 def repeated_chunks(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame:
     """``key``, ``version``, ``first``, ``size`` and ``chunk`` of each later chunk whose
     digest an earlier one has; ``chunk`` is the text of that earlier one."""
-    spans = chunk_spans(documents, lines)
     place = F.struct("key", "version", "first")
     earliest = (
-        spans.groupBy(F.col("digest").alias("_digest"))
+        chunk_spans(documents, lines).groupBy(F.col("digest").alias("_digest"))
         .agg(
             F.min(place).alias("kept"),
             F.max(place).alias("last"),
@@ -82,7 +86,7 @@ def repeated_chunks(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame
         .drop("last")
     )
     return (
-        spans.drop("chunk")
+        chunk_spans(documents, lines, texts=False)
         .join(earliest, F.col("digest") == F.col("_digest"))
         .where(place != F.col("kept"))
         .select("key", "version", "first", "size", "chunk")
@@ -114,26 +118,22 @@ def remove_repeated_lines(
     same = F.col("_key").eqNullSafe(F.col("_removed_key")) & (
         F.col("_version") == F.col("_removed_version")
     )
-    lines_of = F.split(F.col(text), "\n")
-
-    def text_of(chunk: Column) -> Column:
-        return F.array_join(F.slice(lines_of, chunk["first"] + 1, chunk["size"]), "\n")
-
+    # Split once for each text, and only where there is something to remove.
+    split = F.when(F.col("_removed").isNotNull(), F.split(F.col(text), "\n"))
     # Equal digests only propose a chunk; it goes if its text is equal too.
-    equal = F.filter("_removed", lambda chunk: text_of(chunk) == chunk["chunk"])
+    equal = F.filter("_removed", lambda chunk: _joined(F.col("_lines"), chunk) == chunk["chunk"])
     inside = F.flatten(
         F.transform(equal, lambda c: F.sequence(c["first"], c["first"] + c["size"] - 1))
     )
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines_of) - 1), F.col("_inside"))
-    changed = F.size("_inside") > 0
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_inside"))
+    cut = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
     return (
         kept.join(removed, same, "left")
+        .withColumn("_lines", split)
         .withColumn("_inside", F.coalesce(inside, F.array().cast("array<int>")))
         .withColumns(
             {
-                text: F.when(
-                    changed, F.array_join(F.transform(left, lambda i: F.get(lines_of, i)), "\n")
-                ).otherwise(F.col(text)),
+                text: F.when(F.size("_inside") > 0, cut).otherwise(F.col(text)),
                 "lines_removed": F.size("_inside"),
             }
         )
