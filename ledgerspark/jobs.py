@@ -303,10 +303,9 @@ def shipping_delay_by_carrier_year(spark: SparkSession, source: str) -> DataFram
 def order_version_history(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Write the history table, replacing earlier output, and read it back."""
+    """Write the history table as the newest output of its folder, and read it back."""
     history = orders.order_version_history(_tables(spark, source).sales_orders)
-    path = output or new_run_dir(spark, "order-history")
-    write_table(history, path)
+    path = write_table(history, output or new_run_dir(spark, "order-history"))
     return spark.read.schema(history.schema).parquet(path)
 
 
@@ -509,7 +508,7 @@ def order_lines_stream_dedup(
 def sales_reports_batch(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Write the four reports from one snapshot, replacing earlier ones; their statuses."""
+    """Write the four reports from one snapshot, in place of earlier ones; their statuses."""
     from ledgerspark.reports import run_sales_reports
 
     return run_sales_reports(spark, source, output or new_run_dir(spark, "reports"))
@@ -526,5 +525,5 @@ def written_report_cells(spark: SparkSession, source: str) -> DataFrame:
 def sales_source_load(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Copy the twelve tables with declared schemas, replacing earlier copies; their row counts."""
+    """Copy the twelve tables with declared schemas, in place of earlier copies; their row counts."""
     return load_sources(spark, target or new_run_dir(spark, "sources"), location=source)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.sources.batch_log import is_directory
+from ledgerspark.sources.outputs import is_directory, new_output
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 # Rules for order lines and title sales, in the order they are checked.
@@ -94,17 +94,16 @@ def with_reason(schema: T.StructType) -> T.StructType:
 
 
 def write_validated(classified: DataFrame, path: str) -> tuple[str, str]:
-    """Write accepted and rejected rows in one pass, replacing earlier output.
+    """Write accepted and rejected rows in one pass, as the newest output of ``path``.
 
-    Returns the two folders: ``<path>/status=accepted`` holds the passing rows
-    unchanged, ``<path>/status=quarantine`` the failing rows with their reason.
+    Returns the two folders: ``status=accepted`` holds the passing rows unchanged,
+    ``status=quarantine`` the failing rows with their reason.
     """
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
     spark = classified.sparkSession
-    classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
-        path
-    )
-    folders = f"{path}/status=accepted", f"{path}/status=quarantine"
+    output = new_output(spark, path)
+    classified.withColumn("status", status).write.partitionBy("status").parquet(output)
+    folders = f"{output}/status=accepted", f"{output}/status=quarantine"
     for folder in folders:
         if not is_directory(spark, folder):  # no such row: an empty table
             classified.limit(0).write.parquet(folder)

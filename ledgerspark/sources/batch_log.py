@@ -1,10 +1,10 @@
 """Tables kept as a log of batches: each batch adds one folder and changes none.
 
-A batch is a Parquet folder named by its number.  Spark marks a folder when its
-write is complete, and readers use complete folders only.  A write that stops
-halfway therefore leaves the table as it was, and the same batch written again
-replaces nothing but its own folder.  What a table holds is worked out when it is
-read, for example the newest version of each key.
+A batch has a folder named by its number, and each write of it a folder below that.
+Spark marks a folder when its write is complete, and readers take the newest complete
+write of each batch.  A write that stops halfway therefore leaves the table as it was,
+and nothing is deleted when the same batch is written again.  What a table holds is
+worked out when it is read, for example the newest version of each key.
 
 Over many batches reading slows down.  ``compact`` writes what a reader would see
 as a new base; batches up to it are no longer read.  Their folders stay, since a
@@ -17,18 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH = "_batch"
-
-
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
+from ledgerspark.sources.outputs import folder_names, new_output, newest_output
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing folder."""
-    fs, hadoop_path = _file_system(spark, path)
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+BATCH = "_batch"
 
 
 class BatchLog:
@@ -41,25 +32,27 @@ class BatchLog:
         self.columns = schema.fieldNames()
         self.schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
-    def _complete(self, kind: str) -> list[int]:
-        fs, folder = _file_system(self.spark, self.path)
-        if not fs.exists(folder):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        numbers = [int(n.partition("=")[2]) for n in names if n.startswith(f"{kind}=")]
-        marks = {n: f"{self.path}/{kind}={n}/_SUCCESS" for n in numbers}
-        return sorted(n for n in numbers if fs.exists(_file_system(self.spark, marks[n])[1]))
+    def _complete(self, kind: str) -> dict[int, str]:
+        """Number and folder of each complete batch or base, in order."""
+        names = [n for n in folder_names(self.spark, self.path) if n.startswith(f"{kind}=")]
+        found = {
+            int(n.partition("=")[2]): newest_output(self.spark, f"{self.path}/{n}") for n in names
+        }
+        return {n: found[n] for n in sorted(found) if found[n]}
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows.write.parquet(new_output(self.spark, f"{self.path}/{kind}={number}"))
 
     def numbers(self) -> list[int]:
         """Numbers of the complete batches, those inside a base included."""
-        return self._complete("batch")
+        return list(self._complete("batch"))
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Add batch ``number``, or write it again."""
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema[:-1]]
-        rows.select(*columns, F.lit(number).cast("long").alias(BATCH)).write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/batch={number}")
+        self._write(
+            rows.select(*columns, F.lit(number).cast("long").alias(BATCH)), "batch", number
+        )
 
     def read(self, after: int = -1, before: int | None = None) -> DataFrame:
         """Rows of the batches between two numbers, with their number in ``_batch``."""
@@ -67,16 +60,15 @@ class BatchLog:
         def wanted(number: int) -> bool:
             return after < number and (before is None or number < before)
 
-        bases = [n for n in self._complete("base") if wanted(n)] if after < 0 else []
-        paths = [f"{self.path}/base={n}" for n in bases[-1:]]
+        complete = self._complete("base") if after < 0 else {}
+        bases = [n for n in complete if wanted(n)]
+        paths = [complete[n] for n in bases[-1:]]
         start = bases[-1] if bases else after
-        paths += [f"{self.path}/batch={n}" for n in self.numbers() if wanted(n) and n > start]
+        paths += [p for n, p in self._complete("batch").items() if wanted(n) and n > start]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def compact(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` stand for all batches up to ``number``."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/base={number}"
-        )
+        self._write(rows.select(*self.schema.fieldNames()), "base", number)

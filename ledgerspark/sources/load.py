@@ -2,7 +2,7 @@
 
 Each table is read whole with its declared schema, from Parquet files or from
 a database over JDBC (split on its key column), and
-written as Parquet under the target folder, replacing an earlier copy.  A
+written as Parquet under the target folder, as the newest copy.  A
 table whose stored columns or types differ from the declared ones is not
 loaded: its row says 'schema_mismatch' and the other tables still load.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sources import jdbc
+from ledgerspark.sources.export import write_table
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 
@@ -58,7 +59,8 @@ def load_sources(
     splits: int = jdbc.DEFAULT_SPLITS,
     tables=SOURCE_TABLES,
 ) -> DataFrame:
-    """Copy each source table to ``<target>/<table>``; one status row per table.
+    """Copy each source table to a new folder below ``<target>/<table>``; one status row
+    per table.
 
     Give ``location`` (a folder of ``<table>.parquet``) or a JDBC ``url``.  Rows
     are copied unchanged, repeats and nulls kept; ``rows_loaded`` is counted
@@ -81,8 +83,7 @@ def load_sources(
             data = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{table}.parquet")
         else:
             data = jdbc.read_split(spark, url, table, schema, SPLIT_KEYS.get(table), splits, props)
-        out = f"{target.rstrip('/')}/{table}"
-        data.select(*schema.fieldNames()).write.mode("overwrite").parquet(out)
+        out = write_table(data.select(*schema.fieldNames()), f"{target.rstrip('/')}/{table}")
         results.append((table, spark.read.schema(schema).parquet(out).count(), "ok"))
     return spark.createDataFrame(results, LOAD_COLUMNS)
 

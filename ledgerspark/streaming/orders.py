@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.calendar import year_of
 from ledgerspark.operators.versions import latest_version
 from ledgerspark.plans import facts, regional
-from ledgerspark.sources.batch_log import BATCH, BatchLog, is_directory
+from ledgerspark.sources.batch_log import BATCH, BatchLog
+from ledgerspark.sources.outputs import is_directory
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS
 from ledgerspark.sources.tables import SourceTables
 

@@ -7,6 +7,7 @@ import glob
 import os
 import random
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark import jobs
 from ledgerspark.plans.reference_sql import reference_sql
 from ledgerspark.sources.batch_log import BATCH
+from ledgerspark.sources.outputs import new_output, newest_output
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming import orders as order_streams
@@ -121,7 +123,7 @@ def test_stopped_and_repeated_batches_lose_nothing(spark, tmp_path):
 
     def stopped_write(number):
         """A folder as a write leaves it that stops before its end."""
-        folder = tmp_path / "orders" / f"batch={number}"
+        folder = Path(new_output(spark, str(tmp_path / "orders" / f"batch={number}")))
         folder.mkdir(parents=True)
         (folder / "part-00000.parquet").write_bytes(b"cut off")
 
@@ -144,7 +146,7 @@ def test_stopped_and_repeated_batches_lose_nothing(spark, tmp_path):
     assert sorted(map(tuple, changes)) == [(2, "new", -1), (2, "newer", 1), (90, "other", 1)]
     assert order_streams.order_changes(log, 1).count() == 0
     # A small batch writes only its own rows.
-    assert spark.read.parquet(str(tmp_path / "orders" / "batch=2")).count() == 2
+    assert spark.read.parquet(newest_output(spark, str(tmp_path / "orders" / "batch=2"))).count() == 2
 
 
 def test_new_base_replaces_earlier_batches(spark, tmp_path, monkeypatch):

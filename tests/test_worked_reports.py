@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark import jobs
 from ledgerspark.reports import run_sales_reports, written_cells
+from ledgerspark.sources.outputs import newest_output
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 from tests.conftest import data_dir
@@ -167,8 +168,9 @@ def test_reports_stop_when_a_column_changed(spark, scratch_dir):
 def test_validated_rows_are_stored(spark, scratch_dir):
     source, output = data_dir("odd"), f"{scratch_dir}/lines"
     accepted = jobs.order_lines_accepted(spark, source, output).count()
-    rejected = jobs.order_lines_quarantine(spark, source, output).count()  # replaces the first
-    assert spark.read.parquet(output).groupBy("status").count().collect() is not None
+    rejected = jobs.order_lines_quarantine(spark, source, output).count()  # the newest output now
+    stored = spark.read.parquet(newest_output(spark, output)).groupBy("status").count()
+    assert dict(map(tuple, stored.collect())) == {"accepted": accepted, "quarantine": rejected}
     assert accepted + rejected == SourceTables(spark, source).order_lines.count()
 
 
