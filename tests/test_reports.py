@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerspark import jobs
 from ledgerspark.reports import REPORTS, run_sales_reports
 from ledgerspark.sources.load import load_sources
+from ledgerspark.sources.outputs import newest_output
 from ledgerspark.sources.schemas import SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 from tests.conftest import data_dir, rows_of_spark
@@ -79,7 +80,8 @@ def test_report_batch_records_failure_and_reruns(spark, scratch_dir):
     first = {r.report: (r.rows_written, r.status) for r in run_sales_reports(spark, source, out).collect()}
     assert set(first) == set(REPORTS)
     assert first["least_bought_matrix"] == (0, "failed")
-    assert not glob.glob(os.path.join(out, "least_bought_matrix", "part-*"))
+    assert newest_output(spark, os.path.join(out, "least_bought_matrix")) is None
+    assert not glob.glob(os.path.join(out, "least_bought_matrix", "**", "part-*"), recursive=True)
     for name in ("author_earnings", "top_customers_matrix", "category_extremes_matrix"):
         assert first[name] == (REPORTS[name](spark, source).count(), "ok")
     second = {r.report: (r.rows_written, r.status) for r in run_sales_reports(spark, source, out).collect()}
@@ -103,5 +105,5 @@ def test_source_load_copies_tables_and_flags_drift(spark, scratch_dir):
             continue
         original = SourceTables(spark, source)[name]
         assert status[name] == (original.count(), "ok")
-        copy = spark.read.parquet(os.path.join(target, name))
+        copy = spark.read.parquet(newest_output(spark, os.path.join(target, name)))
         assert rows_of_spark(copy) == rows_of_spark(original)
