@@ -60,6 +60,11 @@ def bounded_sample(
     )
 
 
+def text_digest(text: Column) -> Column:
+    """The 128-bit MD5 digest of a text; different texts practically never share it."""
+    return F.unhex(F.md5(text))
+
+
 def text_version(text: str) -> Column:
     """A number that tells apart rows sharing an id but not their text."""
     return F.hash(F.col(text))

@@ -1,11 +1,14 @@
-"""Removal of repeated passages of lines, found as content-defined chunks.
+"""Removal of passages of lines that repeat anywhere in a corpus.
 
-A text is cut into chunks of whole lines.  Whether a chunk ends after a line
-depends only on that line and the one before it, by a rolling hash over their
-hashes, so an inserted or deleted line moves no boundary but those next to it,
-and a passage that several documents share is cut alike in all of them.  Of
-chunks with the same text the first stays and the others are removed.  A chunk
-has two lines or more: a single repeated line stays.
+A passage of two lines or more is made up of pairs of neighbouring lines, and where
+it repeats, all its pairs do.  So every pair is looked up: of the places with the same
+pair the first stays, and both lines of the others are removed.  No repeated passage
+is missed, wherever it begins or ends, and there is one small row for each line
+instead of one for each possible passage.
+
+The first place of a line is never removed, so no line is lost from the corpus.
+Lines without text do not count, so a line that repeats between empty lines is a
+single line, and it stays.
 
 Only built-in functions are used, so the work stays in Spark's own engine.
 """
@@ -15,93 +18,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.batches import text_version
-
-CHUNK_LINES = 4
-
-
-def _line_starts(hashes: Column, lines: int) -> Column:
-    """Numbers (from 0) of the lines that begin a chunk, and the number of lines."""
-
-    def ends_before(i: Column) -> Column:
-        rolled = F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1))
-        return F.pmod(rolled, F.lit(lines)) == 0
+from ledgerspark.llm.batches import text_digest, text_version
 
-    inner = F.filter(
-        F.sequence(F.lit(0), F.size(hashes)),
-        lambda i: (i == 0) | (i == F.size(hashes)) | ends_before(i),
-    )
-    return F.array_distinct(inner)
-
-
-def _joined(lines: Column, span: Column) -> Column:
-    """The text of the lines from ``first`` on, ``size`` of them."""
-    return F.array_join(F.slice(lines, span["first"] + 1, span["size"]), "\n")
 
+def line_pairs(documents: DataFrame) -> DataFrame:
+    """One row per pair of neighbouring lines: ``key``, ``version``, ``first`` and
+    ``last`` (line numbers from 0) and ``digest``.
 
-def chunk_spans(documents: DataFrame, lines: int = CHUNK_LINES, texts: bool = True) -> DataFrame:
-    """One row per chunk of two lines or more: ``key``, ``version``, ``first`` (line
-    number), ``size``, ``digest`` and, with ``texts``, the ``chunk`` itself.
-
-    ``documents`` have ``key``, ``version`` and ``text``.
+    ``documents`` have ``key``, ``version`` and ``text``.  Lines without text between
+    the two belong to the pair's place, but not to its digest.
     """
-    hashed = documents.where(F.instr("text", "\n") > 0).withColumn(
-        "lines", F.split("text", "\n")
+    split = documents.where(F.instr("text", "\n") > 0).select(
+        "key", "version", F.split("text", "\n").alias("lines")
     )
-    hashed = hashed.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    starts = hashed.withColumn("starts", _line_starts(F.col("hashes"), lines))
-    spans = F.filter(
-        F.zip_with(
-            "starts",
-            F.slice("starts", F.lit(2), F.size("starts")),
-            lambda a, b: F.struct(a.alias("first"), (b - a).alias("size")),
-        ),
-        lambda s: s["size"] > 1,
+    filled = F.filter(
+        F.sequence(F.lit(0), F.size("lines") - 1),
+        lambda i: F.btrim(F.get("lines", i), F.lit(" \t\r")) != "",
     )
+    numbered = split.withColumn("filled", filled)
 
-    def described(s: Column) -> Column:
-        first, size = s["first"], s["size"]
-        digest = F.xxhash64(F.slice("hashes", first + 1, size))
-        fields = [first.alias("first"), size.alias("size"), digest.alias("digest")]
-        if texts:
-            fields.append(_joined(F.col("lines"), s).alias("chunk"))
-        return F.struct(*fields)
+    def pair(first: Column, last: Column) -> Column:
+        both = F.concat_ws("\n", F.get("lines", first), F.get("lines", last))
+        return F.struct(first.alias("first"), last.alias("last"), text_digest(both).alias("digest"))
 
-    # A row of its own for each chunk must not carry the whole text along.
-    return starts.select("key", "version", F.inline(F.transform(spans, described)))
+    # A row of its own for each pair must not carry the whole text along.
+    pairs = F.zip_with("filled", F.slice("filled", F.lit(2), F.size("filled")), pair)
+    return numbered.select("key", "version", F.inline(pairs)).where("last is not null")
 
 
-def repeated_chunks(documents: DataFrame, lines: int = CHUNK_LINES) -> DataFrame:
-    """``key``, ``version``, ``first``, ``size`` and ``chunk`` of each later chunk whose
-    digest an earlier one has; ``chunk`` is the text of that earlier one."""
+def repeated_pairs(documents: DataFrame) -> DataFrame:
+    """``key``, ``version``, ``first`` and ``last`` of each pair that an earlier place has."""
     place = F.struct("key", "version", "first")
     earliest = (
-        chunk_spans(documents, lines).groupBy(F.col("digest").alias("_digest"))
-        .agg(
-            F.min(place).alias("kept"),
-            F.max(place).alias("last"),
-            F.min_by("chunk", place).alias("chunk"),
-        )
-        .where("kept <> last")
-        .drop("last")
+        line_pairs(documents)
+        .groupBy(F.col("digest").alias("_digest"))
+        .agg(F.min(place).alias("kept"), F.max(place).alias("final"))
+        .where("kept <> final")
+        .drop("final")
     )
     return (
-        chunk_spans(documents, lines, texts=False)
+        line_pairs(documents)
         .join(earliest, F.col("digest") == F.col("_digest"))
         .where(place != F.col("kept"))
-        .select("key", "version", "first", "size", "chunk")
+        .select("key", "version", "first", "last")
     )
 
 
 def remove_repeated_lines(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", lines: int = CHUNK_LINES
+    documents: DataFrame, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``documents`` with repeated chunks cut from ``text``, and ``lines_removed`` added.
+    """``documents`` with repeated passages cut from ``text``, and ``lines_removed`` added.
 
-    The first chunk is the one with the smallest key, then the one nearest the
-    start of its text; a null key comes first.  Rows with the same key and text
-    are one document, and both keep what it keeps.  A null text stays null, and
-    one without repeated chunks stays as it is.
+    The first place of a passage is the one with the smallest key, then the one
+    nearest the start of its text; a null key comes first.  Rows with the same key
+    and text are one document, and both keep what it keeps.  A null text stays null,
+    and one without repeated passages stays as it is.
     """
     kept = documents.drop("lines_removed").withColumns(
         {"_key": F.col(key), "_version": text_version(text)}
@@ -110,9 +81,9 @@ def remove_repeated_lines(
         F.col(key).alias("key"), text_version(text).alias("version"), F.col(text).alias("text")
     )
     removed = (
-        repeated_chunks(rows, lines)
+        repeated_pairs(rows)
         .groupBy("key", "version")
-        .agg(F.collect_set(F.struct("first", "size", "chunk")).alias("_removed"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("_removed"))
         .withColumnsRenamed({"key": "_removed_key", "version": "_removed_version"})
     )
     same = F.col("_key").eqNullSafe(F.col("_removed_key")) & (
@@ -120,10 +91,8 @@ def remove_repeated_lines(
     )
     # Split once for each text, and only where there is something to remove.
     split = F.when(F.col("_removed").isNotNull(), F.split(F.col(text), "\n"))
-    # Equal digests only propose a chunk; it goes if its text is equal too.
-    equal = F.filter("_removed", lambda chunk: _joined(F.col("_lines"), chunk) == chunk["chunk"])
-    inside = F.flatten(
-        F.transform(equal, lambda c: F.sequence(c["first"], c["first"] + c["size"] - 1))
+    inside = F.array_distinct(
+        F.flatten(F.transform("_removed", lambda p: F.sequence(p["first"], p["last"])))
     )
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_inside"))
     cut = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")

@@ -239,3 +239,24 @@ def test_repeated_lines_in_repeated_rows(spark):
     assert found.count((1, 0)) == 2 and (None, 0) in found
     assert next(n for key, n in found if key == 2) > 30
     assert remove_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_short_repeated_passages_inside_long_texts(spark):
+    """Each of many two-line passages is found, whatever lines surround it."""
+    own = iter(range(10_000))
+
+    def around(passage):
+        return "\n".join([*(f"own {next(own)}" for _ in range(5)), *passage, f"own {next(own)}"])
+
+    passages = [[f"shared {i}", f"too {i}"] for i in range(60)]
+    texts = [around(p) for p in passages * 2]
+    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [found[i].text for i in range(60)] == texts[:60]
+    assert [found[i].lines_removed for i in range(60, 120)] == [2] * 60
+    assert not any("shared" in found[i].text or "too" in found[i].text for i in range(60, 120))
+
+
+def test_single_repeated_lines_stay(spark):
+    texts = ["a\n\nThanks.\n\n\nb", "c\n\nThanks.\n\n\nd", "e\nThanks.\n\nb\nf", "\n\n\n"]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "e\nf", 3: texts[3]}
