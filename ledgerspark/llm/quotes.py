@@ -62,29 +62,125 @@ def passages(messages: DataFrame) -> DataFrame:
     return starts.select("id", F.inline(F.filter(runs, lambda r: r["passage"] != "")))
 
 
+def _quoted_levels(hashed: DataFrame) -> DataFrame:
+    """``id``, ``levels`` (each quote level with its longest passage's digest) and
+    ``nearest`` (digests of all first-level passages) of the messages that quote."""
+    longest = F.max_by("digest", F.struct(F.length("said"), -F.col("place")))
+    return (
+        hashed.where("level > 0")
+        .groupBy("id", "level")
+        .agg(longest.alias("longest"), F.collect_set("digest").alias("all"))
+        .groupBy("id")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("level", "longest"))).alias("levels"),
+            F.flatten(F.collect_list(F.when(F.col("level") == 1, F.col("all")))).alias("nearest"),
+        )
+    )
+
+
+def _level_names(start: Column) -> Column:
+    """What a message quotes above level ``start``, one name for each level."""
+    levels = F.coalesce("levels", F.array().cast("array<struct<level:int,longest:string>>"))
+    return F.transform(
+        F.filter(levels, lambda x: x["level"] > start),
+        lambda x: F.concat_ws(":", x["level"] - start, x["longest"]),
+    )
+
+
+def _parents_in_context(shared: DataFrame, hashed: DataFrame) -> DataFrame:
+    """``id``, ``level``, ``parent`` and ``fit`` for quotes of a text with several authors.
+
+    ``shared`` has ``id``, ``level`` and ``digest`` of such quotes.  What a message
+    quotes above a passage, the passage's author quoted too.  So authors are grouped
+    by their text and by what they quoted, and a quote is looked up with all levels
+    above it (``fit`` 3 if the author quoted no more, else 2) and with the next one
+    alone (1).  No quote meets more than one author for each.
+    """
+    levels = materialize(_quoted_levels(hashed), "quoted")
+    texts = shared.select(F.col("digest").alias("_digest")).distinct()
+    authors = (
+        hashed.where("level = 0")
+        .join(texts, F.col("digest") == F.col("_digest"), "left_semi")
+        .select("id", "digest")
+        .join(levels, "id", "left")
+        .withColumn("names", _level_names(F.lit(0)))
+    )
+    upwards = F.transform("names", lambda _, i: F.array_join(F.slice("names", F.lit(1), i + 1), " "))
+    whole = F.array_join("names", " ")
+    nearest = F.transform(F.coalesce("nearest", F.array().cast("array<string>")), lambda x: F.concat(F.lit("1:"), x))
+    offered = (
+        authors.select(
+            "id",
+            "digest",
+            F.explode(
+                F.array_union(
+                    F.concat(F.array(F.lit(""), F.concat(whole, F.lit(" end"))), upwards), nearest
+                )
+            ).alias("context"),
+        )
+        .groupBy(F.col("digest").alias("_digest"), F.md5("context").alias("_context"))
+        .agg(F.min("id").alias("parent"))
+    )
+    asked = (
+        shared.join(levels, "id")
+        .withColumn("names", _level_names(F.col("level")))
+        .select(
+            "id",
+            "level",
+            "digest",
+            F.inline(
+                F.array(
+                    F.struct(F.lit(3).alias("fit"), F.concat(whole, F.lit(" end")).alias("context")),
+                    F.struct(F.lit(2).alias("fit"), whole.alias("context")),
+                    F.struct(F.lit(1).alias("fit"), F.get("names", F.lit(0)).alias("context")),
+                )
+            ),
+        )
+        .withColumn("context", F.md5("context"))
+    )
+    same = (F.col("digest") == F.col("_digest")) & (F.col("context") == F.col("_context"))
+    return asked.join(offered, same).where("parent < id").select("id", "level", "parent", "fit")
+
+
 def answered_messages(found: DataFrame) -> DataFrame:
     """``id`` and ``parent`` of each message that quotes an earlier one.
 
     ``found`` has the columns of ``passages``.  A message answers the one that wrote
-    its longest first-level passage (ties: the first of them); of several that wrote
-    the same, the one with the smallest id.  Text must be equal, not only its hash.
+    its first-level quote.  If that one is missing, the nearest level with a known
+    author counts.  In a level, a passage with one author goes before those with
+    several, then the longest, then the first.
+
+    Of several authors of a text, the one that quoted the same as the message does
+    above that passage is the parent.  If there is none, a higher level decides.
+    Authors that nothing tells apart count by the smallest id.
     """
     hashed = found.withColumn("said", normalised(F.col("passage"))).withColumn(
-        "digest", F.xxhash64("said")
+        "digest", F.md5("said")
     )
     originals = (
         hashed.where("level = 0")
-        .groupBy(F.col("digest").alias("_digest"), F.col("said").alias("_said"))
-        .agg(F.min("id").alias("parent"))
+        .groupBy(F.col("digest").alias("_digest"))
+        .agg(F.min("id").alias("parent"), (F.min("id") == F.max("id")).alias("alone"))
     )
-    same = (F.col("digest") == F.col("_digest")) & (F.col("said") == F.col("_said"))
-    return (
-        hashed.where("level = 1")
-        .join(originals, same)
+    best = F.max_by(
+        F.struct("parent", "alone", "digest"),
+        F.struct("alone", F.length("said"), -F.col("place")),
+    )
+    known = materialize(
+        hashed.where("level > 0")
+        .join(originals, F.col("digest") == F.col("_digest"))
         .where("parent < id")
-        .groupBy("id")
-        .agg(F.max_by("parent", F.struct(F.length("said"), -F.col("place"))).alias("parent"))
+        .groupBy("id", "level")
+        .agg(best.alias("best"))
+        .select("id", "level", "best.*"),
+        "quotes",
+    )
+    fit = F.when(F.col("alone"), 1).otherwise(0)
+    choices = known.select("id", "level", "parent", fit.alias("fit")).unionAll(
+        _parents_in_context(known.where("not alone").select("id", "level", "digest"), hashed)
     )
+    order = F.struct(F.col("fit") > 0, -F.col("level"), "fit")
+    return choices.groupBy("id").agg(F.max_by("parent", order).alias("parent"))
 
 
 def _positions(messages: DataFrame, parents: DataFrame) -> DataFrame:

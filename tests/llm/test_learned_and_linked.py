@@ -136,6 +136,41 @@ def test_quoted_mail_becomes_conversations(spark):
     assert link_quotations(frame.limit(0)).count() == 0
 
 
+def parents(spark, rows):
+    frame = spark.createDataFrame(rows, "message_id long, text string")
+    return {r.message_id: (r.conversation_id, r.parent_id) for r in link_quotations(frame).collect()}
+
+
+def test_answers_to_a_common_text_stay_in_their_conversation(spark):
+    # Invented messages.
+    rows = []
+    for start in (10, 20, 30):
+        rows += [
+            (start, f"Parcel {start} is here."),
+            (start + 1, f"Thanks.\n\n> Parcel {start} is here."),
+            (start + 2, f"Welcome.\n\n> Thanks.\n\n> > Parcel {start} is here."),
+            (start + 3, f"Bye.\n\n> Welcome.\n\n> > Thanks.\n\n> > > Parcel {start} is here."),
+        ]
+    rows += [(40, "Thanks."), (41, "What for?\n\n> Thanks.")]
+    expected = {n: (n - n % 10, n - 1 if n % 10 else None) for n, _ in rows}
+    assert parents(spark, rows) == expected
+
+
+def test_deeper_quotes_link_where_the_answered_message_is_missing(spark):
+    # Invented messages.
+    rows = [
+        (1, "Where is the key?"),
+        (3, "Found it.\n\n> Under the mat.\n\n> > Where is the key?"),
+        (4, "Who has the map?"),
+        (5, "Thanks.\n\n> Who has the map?"),
+        (6, "Thanks.\n\n> nobody wrote this"),
+        (7, "Sure.\n\n> Thanks.\n\n> > Where is the key?"),
+    ]
+    assert parents(spark, rows) == {
+        1: (1, None), 3: (1, 1), 4: (4, None), 5: (4, 4), 6: (6, None), 7: (1, 1),
+    }
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """A made-up corpus with copies, near copies, a benchmark item and empty texts."""
