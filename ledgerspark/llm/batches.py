@@ -66,5 +66,5 @@ def text_digest(text: Column) -> Column:
 
 
 def text_version(text: str) -> Column:
-    """A number that tells apart rows sharing an id but not their text."""
-    return F.hash(F.col(text))
+    """A digest that tells apart rows sharing an id but not their text; empty for null."""
+    return F.coalesce(text_digest(F.col(text)), F.lit(b""))

@@ -108,7 +108,7 @@ def seeds(rows: DataFrame, length: int, anchor_words: int) -> DataFrame:
 
     fields = ["key", "version", "anchor", "around", "first", "count"]
     return rows.mapInArrow(
-        find, "key long, version int, anchor long, around long, first int, count int"
+        find, "key long, version binary, anchor long, around long, first int, count int"
     )
 
 
@@ -141,7 +141,7 @@ def _single_runs(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return (
         rows.join(by_document, same)
         .select("key", "version", "text", "seeds")
-        .mapInArrow(find, "anchor long, run long, first int, key long, version int")
+        .mapInArrow(find, "anchor long, run long, first int, key long, version binary")
     )
 
 

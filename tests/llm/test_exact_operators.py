@@ -260,3 +260,19 @@ def test_single_repeated_lines_stay(spark):
     texts = ["a\n\nThanks.\n\n\nb", "c\n\nThanks.\n\n\nd", "e\nThanks.\n\nb\nf", "\n\n\n"]
     found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
     assert found == {0: texts[0], 1: texts[1], 2: "e\nf", 3: texts[3]}
+
+
+def test_texts_with_one_short_hash_are_told_apart(spark):
+    """Texts without an id keep what is theirs, also if their 32-bit hashes are equal."""
+    shared = " ".join(map(str, range(40)))
+    numbers = spark.range(200_000).selectExpr(f"concat('{shared} ', id) as long", "concat('own ', id) as own")
+    pair = (
+        numbers.selectExpr("hash(long) as h", "long")
+        .join(numbers.selectExpr("hash(own) as h", "own"), "h")
+        .orderBy("long", "own")
+        .first()
+    )
+    rows = [(None, pair.long), (None, pair.own), (1, shared)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = sorted((str(r.doc_id), r.kept_text) for r in found.collect())
+    assert kept == sorted([("1", ""), ("None", pair.long.split()[-1]), ("None", pair.own)])
