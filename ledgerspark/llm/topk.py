@@ -193,13 +193,14 @@ def top_matches(
         narrower = -(-width // BINS)
         low = F.col("low") + F.col("bin") * F.col("width")
         state = materialize(
-            state.select("query_id", F.col("low").alias("_low"), F.col("top").alias("_top"))
+            state.select("query_id", F.col("low").alias("_low"))
             .join(reached, "query_id", "left")
             .select(
                 "query_id",
-                # A query with fewer than k candidates keeps them all.
+                # A query with fewer than k candidates keeps them all, and its range
+                # is empty from here on, so that no later round counts them.
                 F.coalesce(low, "_low").alias("low"),
-                F.coalesce(F.least(low + F.col("width"), "top"), "_top").alias("top"),
+                F.coalesce(F.least(low + F.col("width"), "top"), "_low").alias("top"),
                 F.lit(narrower).cast("long").alias("width"),
                 F.coalesce("before", F.lit(0)).cast("long").alias("above"),
             ),

@@ -146,6 +146,12 @@ def test_top_matches_with_few_or_no_candidates(spark):
     assert top_matches(frame.limit(0), frame.limit(0), 5).count() == 0
 
 
+def test_few_candidates_with_large_scores(spark):
+    frame = spark.createDataFrame([(1, [90.0]), (2, [80.0]), (3, [-70.0])], "id long, vector array<double>")
+    found = top_matches(frame, frame.where("id = 1"), 5)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(1, 1, 2, 7200), (1, 2, 3, -6300)]
+
+
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     return path, Tokenizer.from_file(path)
