@@ -24,10 +24,11 @@ from ledgerspark.session import materialize
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without text or letters go.
 
-    Languages are learned from the documents that name theirs.
+    Languages are learned from the documents that name theirs; the others get theirs.
     """
     found = identify_language(docs, language_profiles(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    told = found.where(F.col("lang_pred") != UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

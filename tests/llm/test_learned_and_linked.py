@@ -193,6 +193,12 @@ def test_pipeline_keeps_clean_documents_only(spark, folder):
     assert min(r.n_tokens for r in found.collect()) > 0
 
 
+def test_documents_without_a_language_get_one(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, folder).collect()}
+    assert [found[i] for i in range(63)] == ["en", "de", "el"] * 20 + ["en", "de", "en"]
+
+
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1])
 def test_stages_take_odd_and_no_rows(spark, folder, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
