@@ -131,7 +131,8 @@ def write_token_files(
     system.create_dir(name, recursive=True)
     (
         documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-        .repartitionByRange("key")
+        # The start of the text splits rows that share a key, or have none, in order.
+        .repartitionByRange("key", F.substring("text", 1, 64))
         .sortWithinPartitions("key", "text")
         .mapInArrow(write, "shard long, path string, n_tokens long")
         .write.parquet(f"{folder}/shards")

@@ -182,6 +182,18 @@ def test_token_files(spark, corpus, scratch_dir):
     assert ids[:count].tolist() == np.frombuffer(stream, "<u4")[:count].tolist()
 
 
+def test_rows_without_a_key_fill_several_shards(spark, scratch_dir):
+    path, _ = tokenizer("byte_bpe_50k.json")
+    rows = spark.range(400).selectExpr("cast(null as long) as doc_id", "concat(id, ' oak') as text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_token_files(rows, f"{scratch_dir}/keyless", path, 2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert spark.read.parquet(f"{scratch_dir}/keyless/shards").count() > 1
+    assert read_token_files(spark, f"{scratch_dir}/keyless").count() == 400
+
+
 def test_token_files_of_nothing(spark, scratch_dir):
     path, _ = tokenizer("byte_bpe_50k.json")
     write_token_files(documents(spark, ["a"]).limit(0), f"{scratch_dir}/none", path, 2)
