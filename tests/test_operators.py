@@ -16,7 +16,7 @@ from ledgerspark.functions.text import fold_key, full_name, text_or_none
 from ledgerspark.operators.aggregates import first_non_null_by, ordered_string_agg
 from ledgerspark.operators.joins import join_null_safe, join_with_suffixes
 from ledgerspark.operators.pivots import pivot_cells, pivot_strict
-from ledgerspark.operators.ranking import count_strictly_below
+from ledgerspark.operators.ranking import count_strictly_below, in_sections, running_totals
 from ledgerspark.operators.selection import (
     extreme_rows,
     group_leaders,
@@ -222,3 +222,19 @@ def test_group_leaders_on_a_hot_group(spark):
     for _, g, m in rows:
         best[g] = max(best[g], m)
     assert got == sorted(i for i, g, m in rows if m == best[g])
+
+
+def test_running_totals_across_sections(spark):
+    # One group holds most rows, so it spans several sections; one has no name.
+    rows = [("hot" if i % 5 else None if i % 2 else "few", i, i % 7 - 3) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, i int, n int").repartition(3)
+    sections = in_sections(df, ["g"], ["i"])
+    assert sections.where("g = 'hot'").select("_section").distinct().count() > 1
+    got = running_totals(sections, ["g"], ["i"], {"place": F.lit(1), "so_far": F.col("n")})
+    seen = defaultdict(list)
+    for g, _, n in rows:
+        seen[g].append(n)
+    expected = {
+        (g, place, sum(ns[:place])) for g, ns in seen.items() for place in range(1, len(ns) + 1)
+    }
+    assert {(r["g"], r["place"], r["so_far"]) for r in got.collect()} == expected
