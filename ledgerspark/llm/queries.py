@@ -16,6 +16,7 @@ from ledgerspark.llm.decontaminate import benchmark_matches
 from ledgerspark.llm.language_id import identify_language, language_profiles
 from ledgerspark.llm.line_chunks import remove_repeated_lines
 from ledgerspark.llm.quality import fit_quality_model, score_quality
+from ledgerspark.llm.shards import read_shards, rendezvous_shard, write_shards
 from ledgerspark.llm.simhash import near_duplicates
 from ledgerspark.llm.substring_dedup import remove_repeated_passages
 from ledgerspark.llm.token_files import read_token_files, write_token_files
@@ -24,6 +25,7 @@ from ledgerspark.session import new_run_dir
 
 END_OF_DOCUMENT = 2
 GOOD_QUALITY = 0.3
+SHARDS = 16
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -114,3 +116,22 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     profiles = language_profiles(documents.where(_fold("doc_id", 4) != 2))
     found = identify_language(documents.select("doc_id", "text"), profiles)
     return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, source: str) -> DataFrame:
+    """Shard and slot of every document in freshly written shards of equal weight.
+
+    ``grown_shard`` is where the document would be with one shard more.
+    """
+    folder = new_run_dir(spark, "shards")
+    write_shards(_table(spark, source, "documents"), folder, [1.0] * SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, folder).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        rendezvous_shard("doc_id", [1.0] * (SHARDS + 1)).alias("grown_shard"),
+    )
