@@ -30,7 +30,9 @@ CHUNK_WORDS = 48
 _HASHED = 8
 #: White space to Python but not to tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_CACHED_CHARS = 20_000_000
+#: A process keeps about so many bytes of chunks, then starts anew.
+_CACHED_BYTES = 16 << 20
+_ENTRY_BYTES = 180
 
 
 def cut_chunks(text: str, words: int = CHUNK_WORDS) -> list[str]:
@@ -62,7 +64,7 @@ class ChunkEncoder:
             words = chunk.split()
             ids = self.words.learn(words)
             found = self.known[chunk] = b"".join(map(ids.__getitem__, words))
-            self.held += len(chunk)
+            self.held += _ENTRY_BYTES + len(chunk) + len(found)
         return found
 
     def _agree(self, left: str, right: str) -> bool:
@@ -76,13 +78,14 @@ class ChunkEncoder:
         if agree is None:
             apart = self.words.piece(before[0]) + self.words.piece(after[0])
             agree = self.joins[beside] = self.words.whole(beside) == apart
+            self.held += _ENTRY_BYTES + len(beside)
         return agree
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids that the tokenizers library gives the whole text."""
         if not text or self.words.has_special(text) or _SEPARATORS.search(text):
             return np.frombuffer(self.words.whole(text or ""), self.words.dtype)
-        if self.held > _CACHED_CHARS:
+        if self.held > _CACHED_BYTES:
             self.known.clear()
             self.joins.clear()
             self.held = 0

@@ -10,6 +10,7 @@ profile's full length.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -26,6 +27,9 @@ SAMPLE_DOCUMENTS = 4_000
 SAMPLE_CHARS = 12_000_000
 UNDETERMINED = "und"
 _GRAM_BITS = 44
+#: Texts are counted about so many characters at a time, which take some 15 MB.
+SLICE_CHARS = 1 << 17
+_NO_LETTER = re.compile(r"[\W\d_]")
 
 
 @cache
@@ -40,9 +44,32 @@ def _letters() -> np.ndarray:
     return table
 
 
+def _slices(text: str) -> Iterator[str]:
+    """The text in slices that end between words."""
+    start = 0
+    while start < len(text):
+        cut = _NO_LETTER.search(text, start + SLICE_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def _gram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document number, n-gram and count of every distinct n-gram of each text."""
-    texts = [t or "" for t in texts]
+    """Document number, n-gram and count of every distinct n-gram of each text.
+
+    A long text, which must be the only one, is counted in slices that are added up.
+    """
+    if len(texts) == 1 and len(texts[0] or "") > 2 * SLICE_CHARS:
+        grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for part in _slices(texts[0]):
+            _, more, times = _counted([part])
+            grams, place = np.unique(np.concatenate([grams, more]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, times])).astype(np.int64)
+        return np.zeros(len(grams), np.int64), grams, counts
+    return _counted([t or "" for t in texts])
+
+
+def _counted(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer(("\n" + "\n".join(texts) + "\n").encode("utf-32-le"), np.uint32)
     letters = _letters()[codes]
     owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
@@ -74,7 +101,7 @@ def _gram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, most=SLICE_CHARS):
         owner, grams, counts = _gram_counts(block.column("text").to_pylist())
         langs = block.column("lang").take(pa.array(owner))
         table = pa.table({"lang": langs, "gram": grams, "n": counts.astype(np.int64)})
@@ -131,7 +158,8 @@ def identify_language(
     n-grams in the same order).  A text that is null or has no letter gets
     ``und`` and 0, and so does every text if no profile was learned.  Of equally
     near languages the first in alphabetical order wins.  Every row is kept,
-    repeated ones too, with all its other columns.
+    repeated ones too, with all its other columns.  Texts of any length count
+    whole, in slices, so a task needs little memory beside its longest text.
     """
     langs = sorted(profiles)
     known = np.unique(np.array([g for name in langs for g in profiles[name]], np.int64))
@@ -155,7 +183,7 @@ def identify_language(
         return owner[firsts], np.add.reduceat(apart, firsts, axis=0), sizes
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "_text"):
+        for block in text_blocks(batches, "_text", SLICE_CHARS):
             texts = block.column("_text").to_pylist()
             found = np.full(len(texts), len(langs))
             score = np.zeros(len(texts))

@@ -11,6 +11,7 @@ own, out to half the radius, which brings every pair within the radius together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement, product
 
@@ -28,29 +29,50 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 TILE_ROWS = 2_048
 _SEED = 42
+SLICE_BYTES = 1 << 18
+_SPACE = re.compile(rb"\s")
+
+
+def _word_slices(text: bytes) -> Iterator[bytes]:
+    """The text in slices of about ``SLICE_BYTES`` that end between words."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + SLICE_BYTES)
+        end = space.start() if space else len(text)
+        yield text[start:end]
+        start = end
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     """The text's fingerprint as a signed 64-bit number; 0 without words.
 
     A-Z are lower-cased, words end at ASCII white space, and repeated shingles
-    count each time.  A text shorter than a shingle is one shingle.
+    count each time.  A text shorter than a shingle is one shingle.  A long text is
+    hashed in slices, which take little memory beside it.
     """
-    found = (text or "").encode().lower().split()
-    if not found:
-        return 0
-    joined = b" ".join(found)
-    ends = np.cumsum([len(word) + 1 for word in found]) - 1
-    starts = np.append(0, ends[:-1] + 1)
-    size = min(words, len(found))
     digest = xxhash.xxh64_intdigest
-    hashes = [
-        digest(joined[a:b], _SEED)
-        for a, b in zip(starts[: len(found) - size + 1].tolist(), ends[size - 1 :].tolist())
-    ]
-    bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    most = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(most).view(">i8")[0])
+    ones, count, found = np.zeros(64, np.int64), 0, []
+    for part in _word_slices((text or "").encode()):
+        found += part.lower().split()
+        if len(found) < words:
+            continue
+        joined = b" ".join(found)
+        ends = np.cumsum([len(word) + 1 for word in found]) - 1
+        starts = np.append(0, ends[:-1] + 1)
+        hashes = [
+            digest(joined[a:b], _SEED)
+            for a, b in zip(starts[: len(found) - words + 1].tolist(), ends[words - 1 :].tolist())
+        ]
+        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8).reshape(-1, 8), axis=1)
+        ones += bits.sum(axis=0, dtype=np.int64)
+        count += len(hashes)
+        found = found[len(found) - words + 1 :]
+    if not count:
+        if not found:
+            return 0
+        only = np.array([digest(b" ".join(found), _SEED)], ">u8")
+        return int(only.view(">i8")[0])
+    return int(np.packbits(2 * ones > count).view(">i8")[0])
 
 
 def fingerprints(

@@ -12,7 +12,10 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_CACHED_WORDS = 1_000_000
+#: A process keeps about so many bytes of words, then starts anew.
+_CACHED_BYTES = 32 << 20
+#: What an entry takes besides its text and ids: two object headers and its place.
+_ENTRY_BYTES = 180
 _WHITE_PAIR = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LETTERS = r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
@@ -59,6 +62,7 @@ class WordCache:
         self.bytes_as_text = {c: alphabet.pre_tokenize_str(chr(c))[0][0] for c in (10, *range(32, 256))}
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.held = 0
 
     def whole(self, text: str) -> bytes:
         """Ids of a text straight from the library."""
@@ -74,6 +78,7 @@ class WordCache:
             shown = (part.lower() if self.lowers else part).translate(self.bytes_as_text)
             ids = array(self.dtype.char, [token.id for token in self.model.tokenize(shown)])
             found = self.parts[part] = ids.tobytes()
+            self.held += _ENTRY_BYTES + len(part) + len(found)
         return found
 
     def piece(self, text: str) -> bytes:
@@ -94,11 +99,13 @@ class WordCache:
 
     def learn(self, pieces: Iterable[str], lead: str = "") -> dict[str, bytes]:
         """The cache, holding at least the ids of ``lead`` and each piece."""
-        if len(self.known) > _CACHED_WORDS:
+        if self.held > _CACHED_BYTES:
             self.known.clear()
             self.parts.clear()
+            self.held = 0
         for piece in set(pieces).difference(self.known):
-            self.known[piece] = self.piece(lead + piece)
+            ids = self.known[piece] = self.piece(lead + piece)
+            self.held += _ENTRY_BYTES + len(piece) + len(ids)
         return self.known
 
     def encode_spaced(self, texts: list[str | None]) -> list[bytes]:
