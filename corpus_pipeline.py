@@ -51,11 +51,21 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id (null first).
 
-    Rows that repeat both id and text are one document, and one of them stays.
+    Cutting lines leaves only the changed ones of a near copy, which no longer look like
+    their original.  So documents are first judged by their whole text in the folder,
+    then by what they hold now.  Rows whose id is missing, or is not unique in the folder,
+    are judged by what they hold now only.  Rows that repeat both id and text are one
+    document, and one of them stays.
     """
-    rows = _with_row_key(docs)
+    columns = docs.columns
+    whole = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet").select("doc_id", "text")
+    whole = whole.join(docs.select("doc_id"), "doc_id", "left_semi")
+    unclear = whole.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    copies = near_duplicates(whole.join(unclear, "doc_id", "left_anti"))
+    docs = docs.join(copies.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    rows = _with_row_key(docs.select(*columns))
     others = near_duplicates(rows, key="_row").where("_row <> component_id").select("_row")
-    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
