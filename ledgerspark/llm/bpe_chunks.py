@@ -30,8 +30,9 @@ CHUNK_WORDS = 48
 _HASHED = 8
 #: White space to Python but not to tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: A process keeps about so many bytes of chunks, then starts anew.
-_CACHED_BYTES = 16 << 20
+#: A process keeps about so many bytes of words and of chunks, then starts anew.
+_WORD_BYTES = 128 << 20
+_CHUNK_BYTES = 24 << 20
 _ENTRY_BYTES = 180
 
 
@@ -53,7 +54,7 @@ def cut_chunks(text: str, words: int = CHUNK_WORDS) -> list[str]:
 
 class ChunkEncoder:
     def __init__(self, path: str):
-        self.words = word_cache(path)
+        self.words = word_cache(path, _WORD_BYTES)
         self.known: dict[str, bytes] = {}
         self.joins: dict[str, bool] = {}
         self.held = 0
@@ -85,7 +86,7 @@ class ChunkEncoder:
         """The ids that the tokenizers library gives the whole text."""
         if not text or self.words.has_special(text) or _SEPARATORS.search(text):
             return np.frombuffer(self.words.whole(text or ""), self.words.dtype)
-        if self.held > _CACHED_BYTES:
+        if self.held > _CHUNK_BYTES:
             self.known.clear()
             self.joins.clear()
             self.held = 0

@@ -67,6 +67,15 @@ def write_shards(
     records.sparkSession.createDataFrame([], numbered.schema).write.parquet(f"{folder}/columns")
     numbered.write.partitionBy("shard").parquet(f"{folder}/records")
 
+    stored = records.sparkSession.read.schema(numbered.schema).parquet(f"{folder}/records")
+    earlier = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    files = (
+        stored.groupBy("shard", F.shiftright("number", _TASK_BITS).alias("task"))
+        .agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("rows"))
+        .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    )
+    files.write.parquet(f"{folder}/files")
+
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All records of ``write_shards`` with ``shard`` and ``slot`` added (or replaced).
@@ -76,16 +85,12 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """
     columns = spark.read.parquet(f"{folder}/columns").schema
     stored = spark.read.schema(columns).parquet(f"{folder}/records")
-    task = F.shiftright("number", _TASK_BITS)
-    earlier = Window.partitionBy("_shard").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each file.
-    files = (
-        stored.groupBy(F.col("shard").alias("_shard"), task.alias("_task"))
-        .agg(F.min("number").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    # One row for each file: Spark broadcasts it while it is small.
+    files = spark.read.parquet(f"{folder}/files").withColumnsRenamed({"shard": "_shard", "task": "_task"})
+    same = (F.col("shard") == F.col("_shard")) & (
+        F.shiftright("number", _TASK_BITS) == F.col("_task")
     )
-    same = (F.col("shard") == F.col("_shard")) & (task == F.col("_task"))
-    slot = F.col("number") - F.col("_first") + F.col("_before")
+    slot = F.col("number") - F.col("first") + F.col("before")
     return stored.join(files, same).select(
         *[
             F.col(f"record.`{name}`")

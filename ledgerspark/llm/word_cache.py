@@ -12,8 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: A process keeps about so many bytes of words, then starts anew.
-_CACHED_BYTES = 32 << 20
+CACHED_BYTES = 320 << 20
 #: What an entry takes besides its text and ids: two object headers and its place.
 _ENTRY_BYTES = 180
 _WHITE_PAIR = re.compile(r"\s\s")
@@ -36,9 +35,9 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 @cache
-def word_cache(path: str) -> WordCache:
+def word_cache(path: str, most_bytes: int = CACHED_BYTES) -> WordCache:
     """The process's cache for a tokenizer file, kept from task to task."""
-    return WordCache(path)
+    return WordCache(path, most_bytes)
 
 
 class WordCache:
@@ -47,10 +46,12 @@ class WordCache:
     For byte-level tokenizers that keep letters and signs apart.  A plain word
     is cut there and handed to the tokenizer's merge model, which skips the
     library's slower general path; any other piece takes that path.  One cache
-    serves either words after a space or words alone.
+    serves either words after a space or words alone.  It takes about ``most_bytes``,
+    then starts anew.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_bytes: int = CACHED_BYTES):
+        self.most_bytes = most_bytes
         self.tokenizer = load_tokenizer(path)
         self.model = self.tokenizer.model
         wide = self.tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
@@ -99,7 +100,7 @@ class WordCache:
 
     def learn(self, pieces: Iterable[str], lead: str = "") -> dict[str, bytes]:
         """The cache, holding at least the ids of ``lead`` and each piece."""
-        if self.held > _CACHED_BYTES:
+        if self.held > self.most_bytes:
             self.known.clear()
             self.parts.clear()
             self.held = 0
