@@ -22,8 +22,10 @@ from ledgerspark.plans import (
     facts,
     names,
     orders,
+    outliers,
     quality,
     regional,
+    restatements,
     royalties,
 )
 from ledgerspark.session import materialize, new_run_dir
@@ -95,6 +97,20 @@ def top_customers_matrix(spark: SparkSession, source: str) -> DataFrame:
     return regional.top_customers_matrix(leaders, regional.region_names(t.regions))
 
 
+def revenue_restatements(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return restatements.revenue_restatements(t.sales_orders, t.order_lines, _bridge(t))
+
+
+def order_backlog_by_month(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return restatements.order_backlog_by_month(t.sales_orders, t.order_lines)
+
+
+def suspect_order_lines(spark: SparkSession, source: str) -> DataFrame:
+    return outliers.suspect_order_lines(_tables(spark, source).order_lines)
+
+
 # --- least-bought product per customer and region ---------------------------
 
 
@@ -325,6 +341,10 @@ def customer_namesakes(spark: SparkSession, source: str) -> DataFrame:
     return names.customer_namesakes(_tables(spark, source).customers)
 
 
+def company_name_near_matches(spark: SparkSession, source: str) -> DataFrame:
+    return names.company_name_near_matches(_tables(spark, source).customers)
+
+
 # --- book sales ------------------------------------------------------------------
 
 

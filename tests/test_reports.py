@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import jobs
+from ledgerspark.plans.regional import least_bought_matrix
 from ledgerspark.reports import REPORTS, run_sales_reports
 from ledgerspark.sources.load import load_sources
 from ledgerspark.sources.outputs import newest_output
@@ -27,7 +28,7 @@ def _namesake_free(spark, folder):
 
 
 def test_least_bought_matrix_fails_on_namesakes(spark):
-    with pytest.raises(Exception, match="two customers in one region"):
+    with pytest.raises(Exception, match="two products in one region"):
         jobs.least_bought_matrix(spark, data_dir("sf0.001")).collect()
 
 
@@ -46,6 +47,22 @@ def test_least_bought_matrix_cells_follow_long_form(spark):
     assert got == want
 
 
+def test_least_bought_matrix_of_namesakes(spark):
+    schema = "customer_id string, company_name string, region_name string, product_name string, years array<int>"
+    rows = [
+        ("C2", "Oak", "East", "Tea", [2020, 2021]),
+        ("C1", "Oak", "East", "Tea", [2021]),
+        ("C1", "Oak", "West", "Jam", [2019]),
+        ("C3", "Elm", "East", None, [2020]),
+        ("C4", None, "East", "Tea", [2020]),
+    ]
+    matrix = least_bought_matrix(spark.createDataFrame(rows, schema), ["East", "West"])
+    assert [tuple(r) for r in matrix.collect()] == [("Oak", "Tea - 2021, 2020, 2021", "Jam - 2019")]
+    rows.append(("C5", "Oak", "East", "tea", [2020]))
+    with pytest.raises(Exception, match="two products in one region"):
+        least_bought_matrix(spark.createDataFrame(rows, schema), ["East", "West"]).collect()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_unique_name_matrix_has_one_row_per_customer(spark, folder):
     source = data_dir(folder)
