@@ -33,6 +33,7 @@ from ledgerspark.sources.export import write_table
 from ledgerspark.sources.load import load_sources
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
+from ledgerspark.streaming import order_audit
 from ledgerspark.streaming import orders as order_streams
 
 
@@ -495,6 +496,11 @@ def daily_orders_stream(
     return order_streams.update_daily_orders(spark, _orders_path(source), state)
 
 
+def order_change_log(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
+    state = state or new_run_dir(spark, "order-audit")
+    return order_audit.update_order_audit(spark, _orders_path(source), state)
+
+
 def top_customers_stream(
     spark: SparkSession, source: str, state: str | None = None
 ) -> DataFrame:

@@ -91,7 +91,7 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], s
 
 
 def order_log(spark: SparkSession, state: str) -> BatchLog:
-    return BatchLog(spark, f"{state}/orders", ORDERS)
+    return BatchLog(spark, f"{state}/orders", ORDERS, ORDER_KEY)
 
 
 def add_order_versions(log: BatchLog, versions: DataFrame, number: int) -> None:
@@ -110,10 +110,11 @@ def order_changes(log: BatchLog, number: int) -> DataFrame:
     """What batch ``number`` changed: ``sign`` 1 for an order's new version and -1 for
     the one that it replaces.
 
-    A version that is not newer than those of earlier batches changes nothing.
+    A version that is not newer than those of earlier batches changes nothing.  Of
+    those only the parts with the batch's orders are read.
     """
     incoming = log.read(after=number - 1, before=number + 1)
-    earlier = log.read(before=number).join(incoming.select(ORDER_KEY), ORDER_KEY, "left_semi")
+    earlier = log.read(before=number, keys=incoming)
     stored = latest_version(earlier, ORDER_KEY, ORDER_VERSION)
     incoming, stored = incoming.drop(BATCH), stored.drop(BATCH)
     other = f"_{ORDER_VERSION}"

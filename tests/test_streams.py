@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import os
 import random
+import re
 import shutil
 from pathlib import Path
 
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark import jobs
 from ledgerspark.plans.reference_sql import reference_sql
-from ledgerspark.sources.batch_log import BATCH
+from ledgerspark.sources.batch_log import BATCH, BatchLog
 from ledgerspark.sources.outputs import new_output, newest_output
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming import orders as order_streams
+from ledgerspark.streaming.order_audit import update_order_audit
 from tests.conftest import data_dir, duck_for, rows_of_duck, rows_of_spark
 
 PARTS = 6
@@ -72,6 +74,7 @@ def test_order_streams_survive_restart(spark, arrivals, tmp_path):
             "daily_orders_stream": order_streams.update_daily_orders(
                 spark, landing, f"{folder}/b", 1
             ),
+            "order_change_log": update_order_audit(spark, landing, f"{folder}/d", 1),
             "top_customers_by_region_year": order_streams.update_top_customers(
                 spark, landing, f"{folder}/c", tables, 1
             ),
@@ -182,3 +185,20 @@ def test_line_dedup_across_restart(spark, tmp_path):
     got = order_streams.run_line_dedup(spark, landing, out, ckpt, max_files_per_trigger=1)
     want = rows_of_duck(duck_for(source), reference_sql("order_lines_stream_dedup"))
     assert rows_of_spark(got) == want
+
+
+def test_log_dealt_by_key_opens_few_files_for_few_keys(spark, tmp_path, capsys):
+    log = BatchLog(spark, str(tmp_path / "log"), "id long, n int", key="id", parts=64)
+    for number in range(3):
+        rows = spark.range(5_000).selectExpr("if(id = 7, null, id) as id", f"{number} as n")
+        log.write(rows, number)
+    keys = spark.createDataFrame([(3,), (4_999,), (3,), (8_000,)], "id long")
+    found = log.read(keys=keys)
+    assert sorted(map(tuple, found.collect())) == sorted((i, n, n) for i in (3, 4_999) for n in range(3))
+    assert log.read().count() == 15_000
+    # The scan leaves out all other parts before any row is read.
+    found.explain()
+    filters = re.findall(r"PartitionFilters: .*? IN \(([\d,]*)\)", capsys.readouterr().out)
+    assert filters and all(len(numbers.split(",")) <= 3 for numbers in filters)
+    written = glob.glob(str(tmp_path / "log" / "*" / "*" / "_part=*"))
+    assert len(written) == 64 * 3
