@@ -208,7 +208,7 @@ def hard_negatives(
     and there are fewer rows where fewer fit; a positive with a negative score has none.
 
     ``vectors`` and ``anchors`` hold ids and labels as whole numbers and vectors of whole
-    components (see ``quantized``).  Rows with a null in any of these, or with a component
+    components (see ``topk.quantized``).  Rows with a null in any of these, or with a component
     that is not finite, take no part.  Of rows that share an id the one with the smallest
     label, then vector, counts.  A vector shorter than the longest continues with zeros.
 
