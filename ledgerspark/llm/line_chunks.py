@@ -89,18 +89,18 @@ def _chunk_text(lines: str, first: Column, last: Column) -> Column:
 def repeated_chunks(documents: DataFrame) -> DataFrame:
     """``line_chunks`` with several places, and whether each is the first (``stays``)."""
     place = F.struct("key", "version", "first")
+    # Stored, as cutting takes most of the time; a join can also split what is stored
+    # where a chunk has very many places.
+    chunks = materialize(line_chunks(documents), "line-chunks")
     repeated = (
-        line_chunks(documents)
-        .groupBy(F.col("digest").alias("_digest"))
+        chunks.groupBy(F.col("digest").alias("_digest"))
         .agg(F.min(place).alias("kept"), F.max(place).alias("final"))
         .where("kept <> final")
         .drop("final")
     )
-    # Stored on its own, so that the join can split a chunk with very many places.
     repeated = materialize(repeated, "repeated-chunks")
     return (
-        line_chunks(documents)
-        .join(repeated, F.col("digest") == F.col("_digest"))
+        chunks.join(repeated, F.col("digest") == F.col("_digest"))
         .select("key", "version", "first", "last", "digest", (place == F.col("kept")).alias("stays"))
     )
 
