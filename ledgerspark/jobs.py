@@ -18,6 +18,7 @@ from ledgerspark.plans import (
     books,
     category,
     coauthors,
+    demand,
     estimates,
     facts,
     names,
@@ -30,8 +31,9 @@ from ledgerspark.plans import (
 )
 from ledgerspark.session import materialize, new_run_dir
 from ledgerspark.sources.export import write_table
-from ledgerspark.sources.load import load_sources
+from ledgerspark.sources.load import SPLIT_KEYS, load_sources
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from ledgerspark.sources.split_plan import split_plan
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming import order_audit
 from ledgerspark.streaming import orders as order_streams
@@ -235,6 +237,11 @@ def royalty_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def author_royalty_statements(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return royalties.author_royalty_statements(t.title_sales, t.titles, t.title_authors, t.authors)
+
+
 # --- order analytics ---------------------------------------------------------
 
 
@@ -273,6 +280,11 @@ def product_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
     return orders.product_sales_by_year(t.sales_orders, t.order_lines, t.products)
 
 
+def product_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return demand.product_demand_forecast(t.sales_orders, t.order_lines, t.products)
+
+
 def revenue_by_region_month(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     return orders.revenue_by_region_month(t.sales_orders, t.order_lines, _bridge(t)).select(
@@ -553,3 +565,8 @@ def sales_source_load(
 ) -> DataFrame:
     """Copy the twelve tables with declared schemas, in place of earlier copies; their row counts."""
     return load_sources(spark, target or new_run_dir(spark, "sources"), location=source)
+
+
+def database_split_plan(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return split_plan({name: t[name] for name in SOURCE_TABLES}, SPLIT_KEYS)

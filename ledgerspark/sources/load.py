@@ -16,7 +16,7 @@ from ledgerspark.sources.export import write_table
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 
-# Key columns the growing tables are split on for parallel JDBC reads.  Sales are
+# Key columns the tables are split on for parallel JDBC reads.  Sales are
 # split by store: one title alone has many of them.
 SPLIT_KEYS = {
     "sales_orders": "order_id",
@@ -28,6 +28,9 @@ SPLIT_KEYS = {
     "authors": "au_id",
     "title_authors": "au_id",
     "employee_territories": "employee_id",
+    "regions": "region_id",
+    "categories": "category_id",
+    "territories": "territory_id",
 }
 
 LOAD_COLUMNS = "table_name string, rows_loaded bigint, status string"
