@@ -1,27 +1,35 @@
 """Exact k best matches by inner product, found through score histograms.
 
-Vectors are packed into blocks, and every block of queries meets every block of
-candidates once per pass, as a matrix product.  The first passes only count:
-each query's scores fall into bins, the counts are added up over all blocks, and
-the bin that holds the k-th best score is split again until its value is known.
-The last pass returns the scores that reach it, and ties at that value go to the
-smaller id.  So no task ever holds more than one pair of blocks, and what
-travels between tasks is a few counts or rows for each query and block.
+Candidates stay where they are stored, and queries are sent to them in bounded groups.
+The first passes only count: each query's scores fall into bins, the counts of all tasks
+are added up, and the bin that holds the k-th best score is split again until its value
+is known.  The last pass returns the scores that reach it, and ties at that value go to
+the smaller id.  So vectors are never shuffled; a task sends on a few counts, or at most
+k rows, for each query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.session import materialize
-
-QUERY_BLOCK = 1_024
-CANDIDATE_BLOCK = 4_096
+from ledgerspark.llm.vectors import (
+    best_of_each,
+    clean_vectors,
+    matrix,
+    products,
+    query_groups,
+    vector_blocks,
+)
+from ledgerspark.session import write_intermediate
+
+#: Queries that are scored at once against a block of candidates.
+QUERY_ROWS = 1_024
 BINS = 128
 
 
@@ -38,42 +46,89 @@ def quantized(vector: str, scale: int = 64) -> Column:
     )
 
 
-def _blocks(vectors: DataFrame, count: int, name: str) -> DataFrame:
-    """Vectors packed by a hash of their id into ``count`` blocks."""
-    return (
-        vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(f"{name}_block"))
-        .agg(F.array_sort(F.collect_list(F.struct("id", "vector"))).alias("packed"))
-        .select(
-            f"{name}_block",
-            F.col("packed.id").alias(f"{name}_ids"),
-            F.flatten("packed.vector").alias(f"{name}_values"),
+class _Queries:
+    """A bounded group of queries with the range of scores that holds each k-th best."""
+
+    def __init__(self, rows: pa.Table, dimensions: int, k: int, bound: int):
+        self.ids = rows["id"].to_numpy()
+        self.vectors = matrix(rows["vector"].combine_chunks(), dimensions)
+        self.low = np.full(len(self.ids), -bound)
+        self.top = np.full(len(self.ids), bound)
+        self.wanted = np.full(len(self.ids), k)  # how many of the best lie in the range
+        self.width = -(-2 * bound // BINS)
+
+    def scores(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Some queries, some candidates' ids, their scores, and which pairs count."""
+        for block in vector_blocks(batches):
+            others = block.column("id").to_numpy()
+            vectors = matrix(block.column("vector"), self.vectors.shape[1])
+            for start in range(0, len(self.ids), QUERY_ROWS):
+                part = slice(start, start + QUERY_ROWS)
+                found = products(self.vectors[part], vectors)
+                fits = (found >= self.low[part, None]) & (self.ids[part, None] != others)
+                yield part, others, found, fits
+
+    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's number of scores in each bin of each query's range."""
+        counts = np.zeros((len(self.ids), BINS), np.int64)
+        for part, _, found, fits in self.scores(batches):
+            query, other = np.nonzero(fits & (found < self.top[part, None]))
+            bins = (found[query, other] - self.low[part][query]) // self.width
+            size = counts[part].size
+            counts[part] += np.bincount(query * BINS + bins, minlength=size).reshape(-1, BINS)
+        # Below the bin that holds the task's own last wanted score lies no winner.
+        above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
+        query, bins = np.nonzero((counts > 0) & (above < self.wanted[:, None]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (self.ids[query], self.wanted[query], bins, counts[query, bins])],
+            ["query_id", "wanted", "bin", "n"],
         )
-    )
 
+    def narrow(self, counts: DataFrame) -> None:
+        """Make each range the bin that holds the last wanted score.
 
-def _scores(row: dict, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, candidate ids and their whole inner products.
+        A query with fewer candidates than wanted keeps them all; its range ends where it
+        begins, so that nothing more is counted.
+        """
+        downwards = Window.partitionBy("query_id").orderBy(F.desc("bin"))
+        reached = (
+            counts.groupBy("query_id", "wanted", "bin")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("left", F.col("wanted") - F.sum("n").over(downwards) + F.col("n"))
+            .where("left > 0 and left <= n")
+            .select("query_id", "bin", "left")
+            .toArrow()
+        )
+        place = np.searchsorted(self.ids, reached["query_id"].to_numpy())
+        top = self.low.copy()
+        self.low[place] += reached["bin"].to_numpy() * self.width
+        top[place] = np.minimum(self.low[place] + self.width, self.top[place])
+        self.top = top
+        self.wanted[place] = reached["left"].to_numpy()
+        self.width = -(-self.width // BINS)
+
+    def best(self, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's ``k`` best scores of each query, as far as they reach its range."""
+        kept = {}
+        for part, others, found, fits in self.scores(batches):
+            query, other = np.nonzero(fits)
+            new = (query + part.start, found[query, other], others[other])
+            if part.start in kept:
+                new = [np.concatenate(both) for both in zip(kept[part.start], new)]
+            kept[part.start] = best_of_each(*new, k)
+        for query, scores, ids in kept.values():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(self.ids[query]), pa.array(ids), pa.array(scores)], ["query_id", "id", "score"]
+            )
 
-    Doubles are exact up to 2**53; larger products are added up as integers.
-    """
-    queries = row["query_values"].reshape(-1, dimensions)
-    others = row["other_values"].reshape(-1, dimensions)
-    largest = np.abs(queries).max(initial=0) * np.abs(others).max(initial=0) * dimensions
-    if largest < 2**53:
-        found = (queries @ others.T).astype(np.int64)
-    else:
-        found = queries.astype(np.int64) @ others.astype(np.int64).T
-    return row["query_ids"], row["other_ids"], found
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield {
-                name: column[i].values.to_numpy(zero_copy_only=False)
-                for name, column in zip(batch.schema.names, batch.columns)
-                if pa.types.is_list(column.type)
-            }
+
+def _longest(vectors: DataFrame) -> tuple[int, float]:
+    """Most components, and the largest squared length."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
+    size, square = vectors.agg(F.max(F.size("vector")), F.max(squares)).first()
+    return size or 1, square or 0.0
 
 
 def top_matches(
@@ -88,134 +143,27 @@ def top_matches(
     gets them all.  Rows with a null id, a null vector, or null or non-finite
     components take no part.  Of rows that share an id the one with the smallest
     vector counts.  A vector shorter than the longest one continues with zeros.
-    """
 
-    def clean(rows: DataFrame) -> DataFrame:
-        return (
-            rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
-            .where(F.col("id").isNotNull() & F.col("vector").isNotNull())
-            .where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
-            .groupBy("id")
-            .agg(F.min(F.col("vector").cast("array<double>")).alias("vector"))
-        )
-
-    candidates, asked = (materialize(clean(rows), "vectors") for rows in (vectors, queries))
-    dimensions, longest = candidates.agg(
-        F.max(F.size("vector")),
-        F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)),
-    ).first()
-    asked_size, asked_longest = asked.agg(
-        F.max(F.size("vector")),
-        F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)),
-    ).first()
-    dimensions = max(dimensions or 0, asked_size or 0, 1)
+    Each group of queries passes over all candidates a few times.
+    """
+    candidates, asked = (clean_vectors(rows, id_column, vector) for rows in (vectors, queries))
+    (size, square), (asked_size, asked_square) = _longest(candidates), _longest(asked)
+    dimensions = max(size, asked_size)
     # No inner product is larger than the product of the two lengths.
-    bound = int(((longest or 0) * (asked_longest or 0)) ** 0.5) + 2
-
-    def padded(rows: DataFrame) -> DataFrame:
-        missing = F.lit(dimensions) - F.size("vector")
-        return rows.withColumn(
-            "vector", F.concat("vector", F.array_repeat(F.lit(0.0), missing))
-        )
-
-    block_count = -(-asked.count() // QUERY_BLOCK) or 1
-    other_count = -(-candidates.count() // CANDIDATE_BLOCK) or 1
-    query_blocks = materialize(_blocks(padded(asked), block_count, "query"), "queries")
-    other_blocks = materialize(_blocks(padded(candidates), other_count, "other"), "candidates")
-    numbers = [r.query_block for r in query_blocks.select("query_block").collect()]
-    copies = F.explode(F.lit(numbers).cast("array<int>"))
-    tiles_of = other_blocks.withColumn("query_block", copies)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            ids, others, scores = _scores(row, dimensions)
-            low, top, width = (row[name][:, None] for name in ("low", "top", "width"))
-            bins = (scores - low) // width
-            bins[(ids[:, None] == others[None]) | (scores < low) | (scores >= top)] = -1
-            flat = (bins + 1 + np.arange(len(ids))[:, None] * (BINS + 1)).ravel()
-            counts = np.bincount(flat, minlength=len(ids) * (BINS + 1))
-            counts = counts.reshape(len(ids), BINS + 1)[:, 1:]
-            above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
-            # Below the bin that holds this block's own k-th best lies no winner.
-            query, found = np.nonzero((counts > 0) & (above < k))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[query]), pa.array(found), pa.array(counts[query, found])],
-                ["query_id", "bin", "n"],
-            )
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            ids, others, scores = _scores(row, dimensions)
-            fits = (scores >= row["low"][:, None]) & (ids[:, None] != others[None])
-            query, other = np.nonzero(fits)
-            found = scores[query, other]
-            order = np.lexsort((others[other], -found, query))
-            query, other, found = query[order], other[order], found[order]
-            firsts = np.searchsorted(query, query)
-            best = np.arange(len(query)) - firsts < k
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[query[best]]), pa.array(others[other[best]]), pa.array(found[best])],
-                ["query_id", "id", "score"],
-            )
-
-    def with_state(state: DataFrame) -> DataFrame:
-        """Query blocks with each query's current bin, in the order of its ids."""
-        packed = state.groupBy(
-            F.pmod(F.xxhash64("query_id"), F.lit(block_count)).cast("int").alias("query_block")
-        ).agg(F.array_sort(F.collect_list(F.struct("query_id", "low", "top", "width"))).alias("state"))
-        return query_blocks.join(packed, "query_block").select(
-            query_blocks["*"], *[F.col(f"state.{name}") for name in ("low", "top", "width")]
-        )
-
-    width = -(-2 * bound // BINS)
-    state = asked.select(
-        F.col("id").alias("query_id"),
-        F.lit(-bound).cast("long").alias("low"),
-        F.lit(bound).cast("long").alias("top"),
-        F.lit(width).cast("long").alias("width"),
-        F.lit(0).cast("long").alias("above"),
-    )
-    downwards = Window.partitionBy("query_id").orderBy(F.desc("bin"))
-    while width >= 1 and numbers:
-        counts = (
-            tiles_of.join(with_state(state), "query_block")
-            .drop("query_block")
-            .mapInArrow(count, "query_id long, bin long, n long")
-            .groupBy("query_id", "bin")
-            .agg(F.sum("n").alias("n"))
-        )
-        reached = (
-            counts.join(state, "query_id")
-            .withColumn("total", F.col("above") + F.sum("n").over(downwards))
-            .withColumn("before", F.col("total") - F.col("n"))
-            .where((F.col("before") < k) & (F.col("total") >= k))
-        )
-        narrower = -(-width // BINS)
-        low = F.col("low") + F.col("bin") * F.col("width")
-        state = materialize(
-            state.select("query_id", F.col("low").alias("_low"))
-            .join(reached, "query_id", "left")
-            .select(
-                "query_id",
-                # A query with fewer than k candidates keeps them all, and its range
-                # is empty from here on, so that no later round counts them.
-                F.coalesce(low, "_low").alias("low"),
-                F.coalesce(F.least(low + F.col("width"), "top"), "_low").alias("top"),
-                F.lit(narrower).cast("long").alias("width"),
-                F.coalesce("before", F.lit(0)).cast("long").alias("above"),
-            ),
-            "histogram",
-        )
-        if width == 1:
-            break
-        width = narrower
-
+    bound = int((square * asked_square) ** 0.5) + 2
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (
-        tiles_of.join(with_state(state), "query_block")
-        .drop("query_block")
-        .mapInArrow(keep, "query_id long, id long, score long")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "id", "score")
-    )
+    stored = []
+    # A query takes the room of its vector or of its bins, whichever is larger.
+    for rows in query_groups(asked, max(dimensions, BINS)):
+        group = _Queries(rows, dimensions, k, bound)
+        while (group.low + 1 < group.top).any():
+            group.narrow(candidates.mapInArrow(group.count, "query_id long, wanted long, bin long, n long"))
+        found = (
+            candidates.mapInArrow(partial(group.best, k), "query_id long, id long, score long")
+            .withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k)
+        )
+        stored.append(write_intermediate(found.select("query_id", "rank", "id", "score"), "matches"))
+    schema = "query_id long, rank int, id long, score long"
+    spark = vectors.sparkSession
+    return spark.read.schema(schema).parquet(*stored) if stored else spark.createDataFrame([], schema)
