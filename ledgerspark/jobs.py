@@ -35,7 +35,7 @@ from ledgerspark.sources.load import SPLIT_KEYS, load_sources
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.split_plan import split_plan
 from ledgerspark.sources.tables import SourceTables
-from ledgerspark.streaming import order_audit
+from ledgerspark.streaming import category_extremes, order_audit
 from ledgerspark.streaming import orders as order_streams
 
 
@@ -522,6 +522,15 @@ def top_customers_stream(
     )
 
 
+def category_extremes_stream(
+    spark: SparkSession, source: str, state: str | None = None
+) -> DataFrame:
+    state = state or new_run_dir(spark, "category-extremes")
+    return category_extremes.update_category_extremes(
+        spark, _orders_path(source), state, _tables(spark, source)
+    )
+
+
 def incremental_regional_fact(
     spark: SparkSession, source: str, state: str | None = None
 ) -> DataFrame:

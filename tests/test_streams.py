@@ -20,6 +20,7 @@ from ledgerspark.sources.outputs import new_output, newest_output
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming import orders as order_streams
+from ledgerspark.streaming.category_extremes import update_category_extremes
 from ledgerspark.streaming.order_audit import update_order_audit
 from tests.conftest import data_dir, duck_for, rows_of_duck, rows_of_spark
 
@@ -78,6 +79,9 @@ def test_order_streams_survive_restart(spark, arrivals, tmp_path):
             "top_customers_by_region_year": order_streams.update_top_customers(
                 spark, landing, f"{folder}/c", tables, 1
             ),
+            "category_extremes_by_year": update_category_extremes(
+                spark, landing, f"{folder}/e", tables, 1
+            ),
         }
 
     _deliver([f for b in batches[:3] for f in b], landing)
@@ -202,3 +206,47 @@ def test_log_dealt_by_key_opens_few_files_for_few_keys(spark, tmp_path, capsys):
     assert filters and all(len(numbers.split(",")) <= 3 for numbers in filters)
     written = glob.glob(str(tmp_path / "log" / "*" / "*" / "_part=*"))
     assert len(written) == 64 * 3
+
+
+def test_next_line_decides_when_a_correction_takes_the_largest_away(spark, tmp_path, monkeypatch):
+    """Batches that withdraw, move and repeat the lines at both ends, with a new base between."""
+    monkeypatch.setattr(order_streams, "COMPACT_EVERY", 3)
+    source, landing = str(tmp_path / "tables"), str(tmp_path / "landing")
+
+    def write(name, rows, columns, folder=None, mode="error"):
+        frame = spark.createDataFrame(rows, columns)
+        schema = SOURCE_SCHEMAS[name]
+        values = [
+            F.expr(f.name if f.name in frame.columns else "null").cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+        frame.select(*values).coalesce(1).write.mode(mode).parquet(folder or f"{source}/{name}.parquet")
+
+    write("categories", [(1, "Tea")], "category_id int, category_name string")
+    products = [(1, "Green", 1), (2, "Black", 1), (3, "Loose", None)]
+    write("products", products, "product_id long, product_name string, category_id int")
+    customers = [("a", "Ann"), ("b", "Bo"), ("c", None)]
+    write("customers", customers, "customer_id string, company_name string")
+    lines = [(1, 1, 9, 9), (1, 1, 1, 1), (2, 1, 5, 5), (3, 2, 5, 5), (3, 2, 2, 1), (4, 2, 1, 3), (5, 3, 50, 9)]
+    lines += [(2, 1, 5, 5), (4, 1, None, 3), (6, 1, 99, 99)]
+    write("order_lines", lines, "order_id long, product_id long, unit_price int, quantity int")
+    tables = SourceTables(spark, source)
+    arrivals = [
+        [(1, "a", "2020", 1), (5, "a", "2020", 1), (6, "nobody", "2020", 1)],
+        [(2, "b", "2020", 1), (3, "c", "2020", 1)],
+        [(1, "a", "2021", 2)],  # the largest line moves to another year
+        [(1, "a", "2020", 1), (4, "a", "2020", 1)],  # an old version comes again
+        [(2, "nobody", "2020", 3)],  # one of two top products loses its only lines
+        [(1, None, "2021", 4), (3, "c", None, 4)],  # a whole year goes
+        [(4, "b", "2020", 5)],  # only the buyer changes
+    ]
+    for number, rows in enumerate(arrivals):
+        dated = [(i, c, d and f"{d}-05-05 00:00:00", f"2022-01-0{v} 00:00:00") for i, c, d, v in rows]
+        columns = "order_id long, customer_id string, order_date string, updated_at string"
+        write("sales_orders", dated, columns, landing, "append")
+        found = update_category_extremes(spark, landing, str(tmp_path / "state"), tables)
+        con = duck_for(source)
+        con.execute(f"CREATE VIEW sales_orders AS SELECT * FROM read_parquet('{landing}/*.parquet')")
+        want = rows_of_duck(con, reference_sql("category_extremes_by_year"))
+        assert rows_of_spark(found) == want and want, number
+    assert glob.glob(str(tmp_path / "state" / "ends" / "base=*"))
