@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.ranking import in_sections, running_totals
 from ledgerspark.session import materialize
 
 _QUOTE = r"^(?:[ \t]*>)+[ \t]?"
@@ -87,14 +88,31 @@ def _level_names(start: Column) -> Column:
     )
 
 
-def _parents_in_context(shared: DataFrame, hashed: DataFrame) -> DataFrame:
+def _nearest_authors(asked: DataFrame, authors: DataFrame) -> DataFrame:
+    """``asked`` (``id``, ``level``, ``fit``, ``key``) with ``parent``, the greatest id below
+    the row's own among the ``authors`` (``id``, ``key``) of its key.
+
+    Both are put in one order and each row takes the last author before it.  The order is
+    cut into even sections, so a key with very many rows needs no task that holds it whole.
+    """
+    rows = asked.withColumn("author", F.lit(None).cast("long")).unionByName(
+        authors.select("id", "key", F.col("id").alias("author")), allowMissingColumns=True
+    )
+    # A message never answers itself: of one id, the row that asks comes first (null).
+    order = ["id", "author"]
+    sections = in_sections(rows, ["key"], order)
+    last = {"parent": F.col("author")}
+    found = running_totals(sections, ["key"], order, last, total=F.max, add=F.greatest)
+    return found.where("author is null and parent is not null").select("id", "level", "parent", "fit")
+
+
+def _authors_of_shared_texts(shared: DataFrame, hashed: DataFrame) -> DataFrame:
     """``id``, ``level``, ``parent`` and ``fit`` for quotes of a text with several authors.
 
     ``shared`` has ``id``, ``level`` and ``digest`` of such quotes.  What a message
-    quotes above a passage, the passage's author quoted too.  So authors are grouped
-    by their text and by what they quoted, and a quote is looked up with all levels
-    above it (``fit`` 3 if the author quoted no more, else 2) and with the next one
-    alone (1).  No quote meets more than one author for each.
+    quotes above a passage, the passage's author quoted too.  So a quote is looked up by
+    its text with all levels above it (``fit`` 3 if the author quoted no more, else 2),
+    with the next one alone (1), and by its text alone (0).
     """
     levels = materialize(_quoted_levels(hashed), "quoted")
     texts = shared.select(F.col("digest").alias("_digest")).distinct()
@@ -102,44 +120,34 @@ def _parents_in_context(shared: DataFrame, hashed: DataFrame) -> DataFrame:
         hashed.where("level = 0")
         .join(texts, F.col("digest") == F.col("_digest"), "left_semi")
         .select("id", "digest")
+        .distinct()
         .join(levels, "id", "left")
         .withColumn("names", _level_names(F.lit(0)))
     )
     upwards = F.transform("names", lambda _, i: F.array_join(F.slice("names", F.lit(1), i + 1), " "))
     whole = F.array_join("names", " ")
     nearest = F.transform(F.coalesce("nearest", F.array().cast("array<string>")), lambda x: F.concat(F.lit("1:"), x))
-    offered = (
-        authors.select(
-            "id",
-            "digest",
-            F.explode(
-                F.array_union(
-                    F.concat(F.array(F.lit(""), F.concat(whole, F.lit(" end"))), upwards), nearest
-                )
-            ).alias("context"),
-        )
-        .groupBy(F.col("digest").alias("_digest"), F.md5("context").alias("_context"))
-        .agg(F.min("id").alias("parent"))
+    contexts = F.array_union(F.concat(F.array(F.lit(""), F.concat(whole, F.lit(" end"))), upwards), nearest)
+    key = F.md5(F.concat_ws("/", "digest", "context")).alias("key")
+    offered = authors.select("id", "digest", F.explode(contexts).alias("context")).select("id", key)
+
+    def look_up(fit: int, context: Column) -> Column:
+        return F.struct(F.lit(fit).alias("fit"), context.alias("context"))
+
+    ways = F.array(
+        look_up(3, F.concat(whole, F.lit(" end"))),
+        look_up(2, whole),
+        look_up(1, F.get("names", F.lit(0))),
+        look_up(0, F.lit("")),
     )
     asked = (
         shared.join(levels, "id")
         .withColumn("names", _level_names(F.col("level")))
-        .select(
-            "id",
-            "level",
-            "digest",
-            F.inline(
-                F.array(
-                    F.struct(F.lit(3).alias("fit"), F.concat(whole, F.lit(" end")).alias("context")),
-                    F.struct(F.lit(2).alias("fit"), whole.alias("context")),
-                    F.struct(F.lit(1).alias("fit"), F.get("names", F.lit(0)).alias("context")),
-                )
-            ),
-        )
-        .withColumn("context", F.md5("context"))
+        .select("id", "level", "digest", F.inline(ways))
+        .where("context is not null")
+        .select("id", "level", "fit", key)
     )
-    same = (F.col("digest") == F.col("_digest")) & (F.col("context") == F.col("_context"))
-    return asked.join(offered, same).where("parent < id").select("id", "level", "parent", "fit")
+    return _nearest_authors(asked, offered)
 
 
 def answered_messages(found: DataFrame) -> DataFrame:
@@ -152,7 +160,7 @@ def answered_messages(found: DataFrame) -> DataFrame:
 
     Of several authors of a text, the one that quoted the same as the message does
     above that passage is the parent.  If there is none, a higher level decides.
-    Authors that nothing tells apart count by the smallest id.
+    Of authors that nothing tells apart, the last one before the message counts.
     """
     hashed = found.withColumn("said", normalised(F.col("passage"))).withColumn(
         "digest", F.md5("said")
@@ -175,9 +183,8 @@ def answered_messages(found: DataFrame) -> DataFrame:
         .select("id", "level", "best.*"),
         "quotes",
     )
-    fit = F.when(F.col("alone"), 1).otherwise(0)
-    choices = known.select("id", "level", "parent", fit.alias("fit")).unionAll(
-        _parents_in_context(known.where("not alone").select("id", "level", "digest"), hashed)
+    choices = known.where("alone").select("id", "level", "parent", F.lit(1).alias("fit")).unionAll(
+        _authors_of_shared_texts(known.where("not alone").select("id", "level", "digest"), hashed)
     )
     order = F.struct(F.col("fit") > 0, -F.col("level"), "fit")
     return choices.groupBy("id").agg(F.max_by("parent", order).alias("parent"))

@@ -171,6 +171,21 @@ def test_deeper_quotes_link_where_the_answered_message_is_missing(spark):
     }
 
 
+def test_conversations_with_equal_texts_stay_apart(spark):
+    """A third of all conversations open alike, and most answers were given before."""
+    rng = random.Random(8)
+    rows, expected = [], {}
+    for conversation in range(60):  # invented messages
+        said = ["Hello." if conversation % 3 == 0 else f"About parcel {rng.randrange(9)}."]
+        said += rng.choices(["Yes.", "No.", "Why?", "Thanks."], k=rng.randrange(6))
+        first = 10 * conversation
+        for turn in range(len(said)):
+            quoted = [f"{'> ' * back}{said[turn - back]}" for back in range(1, turn + 1)]
+            rows.append((first + turn, "\n\n".join([said[turn], *quoted])))
+            expected[first + turn] = (first, first + turn - 1 if turn else None)
+    assert parents(spark, rows) == expected
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """A made-up corpus with copies, near copies, a benchmark item and empty texts."""
