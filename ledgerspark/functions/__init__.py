@@ -5,7 +5,13 @@ code generation; none calls back into Python.
 """
 
 from ledgerspark.functions.calendar import month_start, year_of
-from ledgerspark.functions.money import line_total, render_amount, share_amount, sum_or_zero
+from ledgerspark.functions.money import (
+    line_total,
+    render_amount,
+    scaled_amount,
+    share_amount,
+    sum_or_zero,
+)
 from ledgerspark.functions.text import fold_key, full_name, text_or_none
 
 __all__ = [
@@ -14,6 +20,7 @@ __all__ = [
     "line_total",
     "month_start",
     "render_amount",
+    "scaled_amount",
     "share_amount",
     "sum_or_zero",
     "text_or_none",

@@ -30,6 +30,19 @@ def share_amount(price: Column, quantity: Column, percent: Column) -> Column:
     return F.coalesce(amount, F.lit(0)).cast("decimal(38,6)")
 
 
+def scaled_amount(amount: Column, part: Column, whole: Column) -> Column:
+    """amount x part / whole to four decimals, halves away from zero.
+
+    ``part`` and ``whole`` are positive whole numbers.  Rounding happens once: all
+    steps before it are exact, on ten-thousandths.
+    """
+    units = (F.abs(amount) * 10_000).cast("decimal(38,0)")
+    top = units * part * 2 + whole
+    rounded = (top - top % (whole * 2)) / (whole * 2)
+    exact = rounded.cast("decimal(34,0)") * F.lit("0.0001").cast("decimal(4,4)")
+    return F.when(amount < 0, -exact).otherwise(exact)
+
+
 def sum_or_zero(column: str | Column, dtype: str = "decimal(38,4)") -> Column:
     """Sum that skips nulls and gives 0 for a group of nulls only."""
     column = F.col(column) if isinstance(column, str) else column

@@ -19,6 +19,7 @@ from ledgerspark.plans import (
     category,
     coauthors,
     demand,
+    drivers,
     estimates,
     facts,
     names,
@@ -28,6 +29,7 @@ from ledgerspark.plans import (
     regional,
     restatements,
     royalties,
+    stock,
 )
 from ledgerspark.session import materialize, new_run_dir
 from ledgerspark.sources.export import write_table
@@ -280,6 +282,16 @@ def product_sales_by_year(spark: SparkSession, source: str) -> DataFrame:
     return orders.product_sales_by_year(t.sales_orders, t.order_lines, t.products)
 
 
+def stock_allocation(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return stock.stock_allocation(t.sales_orders, t.order_lines, t.products)
+
+
+def revenue_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    t = _tables(spark, source)
+    return drivers.revenue_change_drivers(t.sales_orders, t.order_lines, t.products, t.categories)
+
+
 def product_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
     return demand.product_demand_forecast(t.sales_orders, t.order_lines, t.products)
