@@ -5,6 +5,10 @@ the longest run of words that both have, then the longest of what is left, and s
 on; each word is used once.  The share of the item's words under tiles is its
 coverage.  Order plays no part in it, so an item whose sentences were moved
 around is found as well as a plain copy.
+
+Short runs of words are common, so tiles of three and four words only count near a
+shared run of five: no further from it than the item is long.  An item that has fewer
+than five words itself is found where a document holds all of it in one run.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from ledgerspark.llm.batches import text_blocks
 
 LEAST_WORDS = 5
 COVERAGE = 0.8
+#: Tiles near a shared run of ``LEAST_WORDS`` may be as short as this.
+SHORT_TILE = 3
 #: Items are sent to the executors in groups of about so much text.
 GROUP_CHARS = 16_000_000
 _WORD = re.compile(r"\w+")
@@ -105,18 +111,35 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = LEAST_WORDS) -> list[t
     return tiles
 
 
+def _under_runs(item: np.ndarray, text: np.ndarray, size: int) -> float:
+    """Share of the item's words that are in a run of ``size`` words of the text too."""
+    shared = np.isin(_run_hashes(item, size), _run_hashes(text, size))
+    return np.convolve(shared, np.ones(size)).astype(bool).sum() / len(item)
+
+
 class _Items:
-    """Benchmark items, indexed by their runs of ``least`` words."""
+    """Benchmark items, indexed by their runs of ``least`` words, or whole if shorter."""
 
     def __init__(self, items: list[tuple[int, str]], least: int):
         self.least = least
+        self.short_tile = min(SHORT_TILE, least)
         self.numbers: dict[str, int] = {}
         self.items = {}
+        #: Items with fewer than ``least`` words, by their words.
+        self.short = defaultdict(set)
         for key, text in items:
             words = _words(text)
+            numbers = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
             if len(words) >= least:
-                numbers = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
                 self.items.setdefault(key, []).append(np.array(numbers, np.uint64))
+            elif words:
+                self.short[tuple(numbers)].add(key)
+        self.short_hashes = {
+            size: np.array(
+                [_run_hashes(np.array(n, np.uint64), size)[0] for n in self.short if len(n) == size]
+            )
+            for size in set(map(len, self.short))
+        }
         pairs = {
             (seed, key)
             for key, texts in self.items.items()
@@ -138,19 +161,36 @@ class _Items:
         for place in np.flatnonzero(last > first).tolist():
             for at in range(first[place], last[place]):
                 places[self.keys[at]].append(place)
-        found = []
+        found = dict.fromkeys(self._short_items(words), (1.0, 1))
         for key, starts in places.items():
-            # Only words under a shared seed can be under a tile.
-            near = np.unique(np.add.outer(starts, np.arange(self.least)))
-            gaps = np.flatnonzero(np.diff(near) > 1) + 1
-            shared = np.insert(words[near], gaps, 0)
-            best = max(self._coverage(item, shared) for item in self.items[key])
+            best = max(self._coverage(item, words, np.array(starts), least_share) for item in self.items[key])
             if best[0] >= least_share:
-                found.append((key, *best))
+                found[key] = max(best, found.get(key, best))
+        return [(key, *best) for key, best in found.items()]
+
+    def _short_items(self, words: np.ndarray) -> set[int]:
+        """Keys of the items below ``least`` words that the text holds as a run."""
+        found = set()
+        for size, wanted in self.short_hashes.items():
+            hashes = _run_hashes(words, size)
+            for place in np.flatnonzero(np.isin(hashes, wanted)).tolist():
+                found |= self.short.get(tuple(words[place : place + size].tolist()), set())
         return found
 
-    def _coverage(self, item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
-        tiles = tile(item, text, self.least)
+    def _coverage(
+        self, item: np.ndarray, words: np.ndarray, seeds: np.ndarray, least_share: float
+    ) -> tuple[float, int]:
+        """Coverage and tiles; none if the shared runs alone rule out ``least_share``."""
+        # Only words near a shared seed can be under a tile.
+        edges = np.zeros(len(words) + 1, np.int64)
+        np.add.at(edges, np.maximum(seeds - len(item), 0), 1)
+        np.add.at(edges, np.minimum(seeds + self.least + len(item), len(words)), -1)
+        near = np.flatnonzero(np.cumsum(edges[:-1]))
+        gaps = np.flatnonzero(np.diff(near) > 1) + 1
+        text = np.insert(words[near], gaps, 0)
+        if _under_runs(item, text, self.short_tile) < least_share:
+            return 0.0, 0
+        tiles = tile(item, text, self.short_tile)
         return sum(n for _, _, n in tiles) / len(item), len(tiles)
 
 
@@ -167,10 +207,11 @@ def benchmark_matches(
 ) -> DataFrame:
     """``key``, ``item_id``, ``coverage`` and ``tiles`` of each item found in a document.
 
-    An item is found where tiles of ``least_words`` words or more cover at least
-    the share ``coverage`` of its words.  Words are runs of letters, digits and
-    underscores, in lower case.  Items with fewer words, and null or empty texts,
-    match nothing.  Of items that share a key the one covered best counts.  Rows
+    An item is found where tiles cover at least the share ``coverage`` of its words, and
+    one of them has ``least_words`` words or more.  An item with fewer words is found
+    where a document holds it as one run.  Words are runs of letters, digits and
+    underscores, in lower case.  Items and documents without any, such as null or empty
+    texts, match nothing.  Of items that share a key the one covered best counts.  Rows
     that repeat a document are reported each.
 
     Items reach the executors in groups of about ``group_chars`` characters; a

@@ -99,7 +99,7 @@ def test_benchmark_items_are_found(spark):
              items[2][1] + "\n" + items[3][1], "too short", own * 20 + " " + items[4][1]]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as item_id", "2 as `key`")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    expected = {(1, 0), (2, 1), (6, 2), (6, 3), (8, 4)}
+    expected = {(1, 0), (2, 1), (6, 2), (6, 3), (7, 7), (8, 4)}
     for size in (10_000, 200):  # in one pass and in several
         found = benchmark_matches(frame, bench, group_chars=size).collect()
         assert {(r.doc_id, r.item_id) for r in found} == expected
@@ -108,6 +108,44 @@ def test_benchmark_items_are_found(spark):
     assert benchmark_matches(frame, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_moved_short_sentences_are_found(spark):
+    rng = random.Random(9)
+    own = prose(rng, "de", 300)
+    item = "a1 a2 a3 a4 a5. b1 b2 b3. c1 c2 c3 c4. d1 d2 d3"
+    moved = "c1 c2 c3 c4, a1 a2 a3 a4 a5, d1 d2 d3, b1 b2 b3"
+    texts = [
+        f"{own} {moved} {own}",
+        f"a1 a2 a3 a4 a5 {own} c1 c2 c3 c4 {own} b1 b2 b3 {own} d1 d2 d3",  # too far apart
+        f"{own} Who, then? {own}",
+        f"who {own} then",
+        "who",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item), (1, "who then"), (2, "?"), (1, "then who then")], "item_id long, text string")
+    found = sorted(map(tuple, benchmark_matches(frame, bench).collect()))
+    assert found == [(0, 0, 1.0, 4), (2, 1, 1.0, 1)]
+
+
+def test_coverage_equals_plain_tiling(spark):
+    """Documents no longer than the items, so all their words are near each other."""
+    rng = random.Random(10)
+
+    def some(least, most):
+        return [rng.choice("abcd") for _ in range(rng.randrange(least, most))]
+
+    items, texts = [some(5, 16) for _ in range(20)], [some(0, 12) for _ in range(60)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(frame, bench, coverage=0.6).collect()}
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            tiles = plain_tiles(item, text, 3)
+            if max(tiles, default=0) >= 5 and sum(tiles) / len(item) >= 0.6:
+                expected.add((d, i))
+    assert expected and found == expected
+
+
 def test_quoted_mail_becomes_conversations(spark):
     # Invented messages.
     rows = [
