@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.calendar import month_start, year_of
 from ledgerspark.functions.money import sum_or_zero
+from ledgerspark.operators.joins import join_null_safe
 from ledgerspark.operators.selection import top_n_with_ties
 from ledgerspark.operators.versions import version_history
 from ledgerspark.plans.facts import latest_orders, line_totals, per_order_lines, with_seller_regions
@@ -297,8 +298,7 @@ def customer_top_orders(sales_orders: DataFrame, order_lines: DataFrame) -> Data
         "customer_id", "order_id", "order_total"
     )
     maxima = orders.groupBy("customer_id").agg(F.max("order_total").alias("_max"))
-    maxima = maxima.withColumnRenamed("customer_id", "_cust")
-    joined = orders.join(maxima, orders.customer_id.eqNullSafe(maxima._cust))
+    joined = join_null_safe(orders, maxima, ["customer_id"])
     return joined.where(F.col("order_total") == F.col("_max")).select(
         "customer_id", "order_id", "order_total"
     )
