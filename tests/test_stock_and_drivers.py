@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import scaled_amount
 from ledgerspark.plans.drivers import revenue_change_drivers
+from ledgerspark.plans.orders import customer_category_spend
 from ledgerspark.plans.stock import stock_allocation
 
 
@@ -73,3 +74,20 @@ def test_change_is_split_between_prices_volume_and_products(spark):
     )
     # 2022 has no lines, so neither it nor 2023 can be compared with the year before.
     assert [tuple(r) for r in found.collect()] == [(1, "Tea", 2021, 6, 8, 10, 7, -19)]
+
+
+def test_category_orders_are_counted_without_a_table_of_orders(spark):
+    """An order with several lines in a category counts once there."""
+    orders = [(1, "a", "2024-01-01"), (2, "a", "2024-01-01"), (3, None, "2024-01-01")]
+    orders = spark.createDataFrame(orders, "order_id long, customer_id string, updated_at string")
+    lines = [(1, 1, 2, 1), (1, 1, 2, 1), (1, 2, 3, 1), (1, 3, 3, 1), (2, 1, None, 1), (3, 1, 9, 1)]
+    lines = spark.createDataFrame(lines, "order_id long, product_id long, unit_price int, quantity int")
+    products = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "product_id long, category_id int")
+    categories = spark.createDataFrame([(1,), (2,)], "category_id int")
+    found = customer_category_spend(orders, lines, products, categories)
+    assert {(r.customer_id, r.category_id, int(r.spend), r.orders) for r in found.collect()} == {
+        ("a", 1, 7, 2),
+        ("a", 2, 3, 1),
+    }
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "Aggregate" in step and "order_id" in step]
