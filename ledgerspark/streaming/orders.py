@@ -18,10 +18,11 @@ checkpoint below the job's state folder; a later run reads only new files.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.functions.calendar import year_of
 from ledgerspark.operators.versions import latest_version
@@ -52,6 +53,8 @@ FACT = (
     "order_year int, product_id bigint, product_name string, unit_price decimal(19,4), "
     "quantity int, line_total decimal(30,4), region_id int, region_name string"
 )
+#: What the regional sales fact takes from an order version.
+FACT_ORDER = ("order_id", "customer_id", "employee_id", "order_date", "updated_at")
 ORDER_IDS = "order_id bigint"
 REFRESHED = "order_batch bigint, line_batch bigint"
 
@@ -90,12 +93,17 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], s
 # --- order versions ------------------------------------------------------------
 
 
-def order_log(spark: SparkSession, state: str) -> BatchLog:
-    return BatchLog(spark, f"{state}/orders", ORDERS, ORDER_KEY)
+def order_log(
+    spark: SparkSession, state: str, columns: Sequence[str] = ORDERS.fieldNames()
+) -> BatchLog:
+    """The log of order versions, with those ``columns`` that its job needs."""
+    fields = T.StructType([ORDERS[name] for name in columns])
+    return BatchLog(spark, f"{state}/orders", fields, ORDER_KEY)
 
 
 def add_order_versions(log: BatchLog, versions: DataFrame, number: int) -> None:
     """Add the newest version of each order in ``versions`` as one batch."""
+    versions = versions.select(*log.columns)
     log.write(latest_version(versions, ORDER_KEY, ORDER_VERSION), number)
     if number % COMPACT_EVERY == COMPACT_EVERY - 1:
         log.compact(latest_version(log.read(before=number + 1), ORDER_KEY, ORDER_VERSION), number)
@@ -103,7 +111,7 @@ def add_order_versions(log: BatchLog, versions: DataFrame, number: int) -> None:
 
 def current_orders(log: BatchLog) -> DataFrame:
     """The newest version of every order."""
-    return latest_version(log.read(), ORDER_KEY, ORDER_VERSION).select(*ORDERS.fieldNames())
+    return latest_version(log.read(), ORDER_KEY, ORDER_VERSION).select(*log.columns)
 
 
 def order_changes(log: BatchLog, number: int) -> DataFrame:
@@ -126,7 +134,7 @@ def order_changes(log: BatchLog, number: int) -> DataFrame:
         F.col(other).isNull() | (F.col(ORDER_VERSION) > F.col(other))
     )
     old = stored.join(beside(incoming), ORDER_KEY).where(F.col(ORDER_VERSION) < F.col(other))
-    columns = ORDERS.fieldNames()
+    columns = log.columns
     return new.select(*columns, F.lit(1).alias("sign")).unionAll(
         old.select(*columns, F.lit(-1).alias("sign"))
     )
@@ -203,11 +211,15 @@ def update_orders(
 ) -> DataFrame:
     """Take in all new order versions; returns the current orders."""
     log = order_log(spark, state)
-    stream = read_stream(spark, orders_path, "sales_orders", max_files_per_trigger)
-    run_available(stream, lambda batch, number: add_order_versions(log, batch, number), state)
+    _add_new_versions(log, orders_path, state, max_files_per_trigger)
     return current_orders(log)
 
 
+def _add_new_versions(log, orders_path, state, max_files_per_trigger) -> None:
+    stream = read_stream(log.spark, orders_path, "sales_orders", max_files_per_trigger)
+    run_available(stream, lambda batch, number: add_order_versions(log, batch, number), state)
+
+
 def _keep_totals(spark, orders_path, state, max_files_per_trigger, totals, change) -> None:
     log = order_log(spark, state)
 
@@ -261,8 +273,8 @@ def update_regional_fact(
     Orders with a new version or a new line get new rows; all others keep theirs.
     ``tables`` supplies customers, products and seller regions.
     """
-    update_orders(spark, orders_path, state, max_files_per_trigger)
-    orders = order_log(spark, state)
+    orders = order_log(spark, state, FACT_ORDER)
+    _add_new_versions(orders, orders_path, state, max_files_per_trigger)
     new_lines = BatchLog(spark, f"{state}/lines", ORDER_IDS)
     run_available(
         read_stream(spark, lines_path, "order_lines", max_files_per_trigger),
@@ -295,9 +307,15 @@ def update_regional_fact(
         fact.write(rows, number)
         progress = spark.createDataFrame([(order_batch, line_batch)], REFRESHED)
         refreshed.write(progress, number)
-    last = touched.read(before=number + 1).groupBy(ORDER_KEY).agg(F.max(BATCH).alias(BATCH))
-    rows = fact.read(before=number + 1).join(last, [ORDER_KEY, BATCH], "left_semi")
-    return rows.drop(BATCH).select(*fact.columns)
+    rows = fact.read(before=number + 1)
+    first = min([number, *touched.numbers()])
+    if first < number:
+        # Only what came after the first refresh can replace rows, so that is all that
+        # they meet.
+        last = touched.read(after=first, before=number + 1).groupBy(F.col(ORDER_KEY).alias("_id"))
+        replaced = (F.col(ORDER_KEY) == F.col("_id")) & (F.col(BATCH) < F.col("_last"))
+        rows = rows.join(last.agg(F.max(BATCH).alias("_last")), replaced, "left_anti")
+    return rows.select(*fact.columns)
 
 
 def run_line_dedup(

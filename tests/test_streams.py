@@ -109,6 +109,26 @@ def test_regional_fact_takes_late_lines(spark, arrivals, tmp_path):
     assert rows_of_spark(found) == want
 
 
+def test_regional_fact_of_one_refresh_is_read_without_a_join(spark, tmp_path):
+    names = ("customers", "products", "regions", "territories", "employee_territories")
+    empty = {name: spark.createDataFrame([], SOURCE_SCHEMAS[name]) for name in names}
+    tables = SourceTables(spark, overrides=empty)
+    orders, landing, state = (str(tmp_path / name) for name in ("orders", "lines", "state"))
+    lines = spark.createDataFrame([(1, 7, None, 2, None)] * 2, SOURCE_SCHEMAS["order_lines"])
+    lines.write.parquet(landing)
+
+    def refresh(rows):
+        _versions(spark, rows).write.mode("append").parquet(orders)
+        return order_streams.update_regional_fact(spark, orders, landing, state, tables)
+
+    found = refresh([(1, "a", "NO", "2024-05-01 00:00:00"), (2, "b", "NO", "2024-05-01 00:00:00")])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.order_id for r in found.collect()) == [1, 1, 2]
+    for day in (2, 3):
+        found = refresh([(1, "a", "NO", f"2024-05-0{day} 00:00:00"), (day + 1, "c", "NO", "2024-05-01 00:00:00")])
+    assert sorted(r.order_id for r in found.collect()) == [1, 1, 2, 3, 4]
+
+
 VERSIONS = "order_id bigint, ship_name string, ship_country string, updated_at string"
 
 
