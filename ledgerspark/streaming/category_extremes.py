@@ -4,7 +4,7 @@ The report needs little of a product's lines in a year: those with the largest a
 smallest total, its ends.  So three tables are kept:
 
 * the order versions, to learn what a batch changed;
-* the changes in lines per product, year, buyer and total, dealt by product;
+* the lines that came or went, with product, year, buyer and total, dealt by product;
 * the ends of each product and year.
 
 A new line that lies between the ends alters nothing, and one beyond them takes their
@@ -31,21 +31,26 @@ LINES = f"{ENDS}, lines bigint"
 
 
 def line_changes(changes: DataFrame, order_lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Change in the number of lines per product, year, buyer and total.
+    """Lines that came or went, by product, year, buyer and total.
 
-    ``changes`` comes from ``order_changes``.  Lines without a year, a total, a product
-    or a known buyer are not in the report.
+    ``changes`` comes from ``order_changes``.  ``lines`` is 1 for a line that came and -1
+    for one that went; equal lines of several orders are rows of their own.  Lines without
+    a year, a total, a product or a known buyer are not in the report.
     """
     versions = changes.select(
         "order_id", "customer_id", year_of("order_date").alias("order_year"), "sign"
     ).where("order_year is not null")
     known = versions.join(customers.select("customer_id"), "customer_id", "left_semi")
-    lines = facts.line_totals(order_lines).where("line_total is not null and product_id is not null")
-    return (
-        known.join(lines.select("order_id", "product_id", "line_total"), "order_id")
-        .groupBy(*LINE)
+    # A new version with the same buyer and year leaves its order's lines as they are.
+    moved = materialize(
+        known.groupBy("order_id", "customer_id", "order_year")
         .agg(F.sum("sign").alias("lines"))
-        .where("lines <> 0")
+        .where("lines <> 0"),
+        "moved-orders",
+    )
+    lines = facts.line_totals(order_lines).where("line_total is not null and product_id is not null")
+    return moved.join(lines.select("order_id", "product_id", "line_total"), "order_id").select(
+        *LINE, "lines"
     )
 
 
@@ -58,6 +63,12 @@ def _ranges(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*GROUP).agg(F.max("line_total").alias("hi"), F.min("line_total").alias("lo"))
 
 
+def _at_ends(rows: DataFrame) -> DataFrame:
+    """The distinct lines with their group's largest or smallest total."""
+    found = rows.join(_ranges(rows), GROUP).where("line_total = hi or line_total = lo")
+    return found.select(*LINE).distinct()
+
+
 def current_ends(ends: DataFrame) -> DataFrame:
     """Each group's rows from the last batch that wrote it, with the batch's number.
 
@@ -68,29 +79,35 @@ def current_ends(ends: DataFrame) -> DataFrame:
 
 
 def changed_ends(lines: BatchLog, ends: BatchLog, number: int) -> DataFrame:
-    """New ends of the groups whose ends batch ``number`` of ``lines`` alters."""
+    """New ends of the groups whose ends batch ``number`` of ``lines`` alters.
+
+    Of the lines that came, only those at the ends of their own batch can be new ends.
+    """
     new = lines.read(after=number - 1, before=number + 1)
     stored = current_ends(ends.read(before=number, keys=new)).where("line_total is not null")
-    reaching = materialize(
-        new.join(_ranges(stored), GROUP, "left")
-        .where("hi is null or line_total >= hi or line_total <= lo")
-        .select(*LINE, "lines"),
+    ranges = _ranges(stored)
+
+    def reaching(rows: DataFrame) -> DataFrame:
+        beside = rows.join(ranges, GROUP, "left")
+        return beside.where("hi is null or line_total >= hi or line_total <= lo")
+
+    refilled = materialize(
+        reaching(new.where("lines < 0")).select(*GROUP).distinct(), "groups-to-refill"
+    )
+    came = materialize(
+        reaching(_at_ends(new.where("lines > 0"))).select(*LINE).join(refilled, GROUP, "left_anti"),
         "reaching-lines",
     )
-    groups = reaching.groupBy(*GROUP).agg(F.min("lines").alias("least"))
-    refilled = groups.where("least < 0").select(*GROUP)
-    extended = groups.where("least > 0").select(*GROUP)
     every = lines.read(before=number + 1, keys=refilled).join(refilled, GROUP, "left_semi")
     candidates = materialize(
         _present(every)
-        .unionAll(stored.join(extended, GROUP, "left_semi").select(*LINE))
-        .unionAll(reaching.join(extended, GROUP, "left_semi").select(*LINE))
+        .unionAll(stored.join(came, GROUP, "left_semi").select(*LINE))
+        .unionAll(came)
         .distinct(),
         "end-candidates",
     )
-    found = candidates.join(_ranges(candidates), GROUP).where("line_total = hi or line_total = lo")
     emptied = refilled.join(candidates, GROUP, "left_anti")
-    return found.select(*LINE).unionByName(emptied, allowMissingColumns=True)
+    return _at_ends(candidates).unionByName(emptied, allowMissingColumns=True)
 
 
 def extremes_of_ends(ends: DataFrame, tables: SourceTables) -> DataFrame:

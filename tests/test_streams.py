@@ -19,6 +19,7 @@ from ledgerspark.sources.batch_log import BATCH, BatchLog
 from ledgerspark.sources.outputs import new_output, newest_output
 from ledgerspark.sources.schemas import SOURCE_SCHEMAS
 from ledgerspark.sources.tables import SourceTables
+from ledgerspark.streaming import category_extremes
 from ledgerspark.streaming import orders as order_streams
 from ledgerspark.streaming.category_extremes import update_category_extremes
 from ledgerspark.streaming.order_audit import update_order_audit
@@ -270,3 +271,21 @@ def test_next_line_decides_when_a_correction_takes_the_largest_away(spark, tmp_p
         want = rows_of_duck(con, reference_sql("category_extremes_by_year"))
         assert rows_of_spark(found) == want and want, number
     assert glob.glob(str(tmp_path / "state" / "ends" / "base=*"))
+
+
+def test_new_ends_are_found_without_storing_all_lines_again(spark, tmp_path, monkeypatch):
+    lines = BatchLog(spark, str(tmp_path / "lines"), category_extremes.LINES, "product_id")
+    ends = BatchLog(spark, str(tmp_path / "ends"), category_extremes.ENDS, "product_id")
+    rows = [(1, 2020, "a", total, 1) for total in range(1, 101)]
+    columns = "product_id long, order_year int, customer_id string, line_total int, lines long"
+    lines.write(spark.createDataFrame(rows, columns), 0)
+    stored = []
+
+    def store(frame, purpose):
+        stored.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(category_extremes, "materialize", store)
+    found = category_extremes.changed_ends(lines, ends, 0).collect()
+    assert sorted(r.line_total for r in found) == [1, 100]
+    assert max(stored) == 2
