@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import jobs
-from ledgerspark.plans.regional import least_bought_matrix
+from ledgerspark.plans.regional import least_bought_matrix, least_spend_rows
 from ledgerspark.reports import REPORTS, run_sales_reports
 from ledgerspark.sources.load import load_sources
 from ledgerspark.sources.outputs import newest_output
-from ledgerspark.sources.schemas import SOURCE_TABLES
+from ledgerspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from ledgerspark.sources.tables import SourceTables
 from tests.conftest import data_dir, rows_of_spark
 
@@ -124,3 +124,18 @@ def test_source_load_copies_tables_and_flags_drift(spark, scratch_dir):
         assert status[name] == (original.count(), "ok")
         copy = spark.read.parquet(newest_output(spark, os.path.join(target, name)))
         assert rows_of_spark(copy) == rows_of_spark(original)
+
+
+def test_author_sales_are_read_once_for_report_and_total(spark, scratch_dir, monkeypatch):
+    tables = {name: spark.createDataFrame([], SOURCE_SCHEMAS[name]) for name in SOURCE_TABLES}
+    rollups, rollup = [], jobs.royalties.author_rollup
+    monkeypatch.setattr(jobs.royalties, "author_rollup", lambda fact: rollups.append(1) or rollup(fact))
+    run_sales_reports(spark, SourceTables(spark, overrides=tables), scratch_dir)
+    assert len(rollups) == 1
+
+
+def test_least_spend_rows_keep_all_ties(spark):
+    rows = [("a", 1, 5, 2020), ("a", 1, 5, 2021), ("a", 1, 6, 2021), ("a", 2, 9, 2020), ("b", 1, 0, 2020)]
+    totals = spark.createDataFrame(rows, "customer_id string, region_id int, spend int, order_year int")
+    found = {(r.customer_id, r.region_id, r.spend, r.order_year) for r in least_spend_rows(totals).collect()}
+    assert found == {rows[0], rows[1], rows[3], rows[4]}
