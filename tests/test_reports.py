@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import jobs
+from ledgerspark.plans.category import lines_at_ends
 from ledgerspark.plans.regional import least_bought_matrix, least_spend_rows
 from ledgerspark.reports import REPORTS, run_sales_reports
 from ledgerspark.sources.load import load_sources
@@ -139,3 +140,10 @@ def test_least_spend_rows_keep_all_ties(spark):
     totals = spark.createDataFrame(rows, "customer_id string, region_id int, spend int, order_year int")
     found = {(r.customer_id, r.region_id, r.spend, r.order_year) for r in least_spend_rows(totals).collect()}
     assert found == {rows[0], rows[1], rows[3], rows[4]}
+
+
+def test_only_lines_at_ends_are_looked_up_again(spark):
+    top = spark.createDataFrame([(1, 9, 2), (2, 9, 4)], "product_id long, top_total int, lo int")
+    lines = [(1, 1, 9, 1), (2, 1, 5, 1), (3, 1, 1, 2), (4, 2, 2, 1), (5, 2, 4, 1), (6, 3, 9, 1), (7, 1, None, 1)]
+    lines = spark.createDataFrame(lines, "order_id long, product_id long, unit_price int, quantity int")
+    assert sorted(r.order_id for r in lines_at_ends(lines, top).collect()) == [1, 3, 5]
