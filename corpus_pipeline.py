@@ -8,7 +8,7 @@ the next stage's documents, so a lost executor repeats no earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import text_version
@@ -48,6 +48,13 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.struct("doc_id", text_version("text").alias("version")))
 
 
+def _as_row_key(row: str) -> Column:
+    """A stored ``_row`` with the type that it had: files do not keep that a version is
+    never null, and a join of the two types would shuffle the texts once more."""
+    version = F.coalesce(F.col(f"{row}.version"), F.lit(b"")).alias("version")
+    return F.struct(F.col(f"{row}.doc_id"), version).alias(row)
+
+
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id (null first).
 
@@ -57,15 +64,16 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     are judged by what they hold now only.  Rows that repeat both id and text are one
     document, and one of them stays.
     """
-    columns = docs.columns
     whole = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet").select("doc_id", "text")
-    whole = whole.join(docs.select("doc_id"), "doc_id", "left_semi")
-    unclear = whole.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    copies = near_duplicates(whole.join(unclear, "doc_id", "left_anti"))
-    docs = docs.join(copies.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
-    rows = _with_row_key(docs.select(*columns))
-    others = near_duplicates(rows, key="_row").where("_row <> component_id").select("_row")
-    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*columns)
+    ids = whole.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
+    unique = ids.groupBy("doc_id").count().where("count = 1").select("doc_id")
+    copies = near_duplicates(whole, only=unique).where("doc_id <> component_id")
+    rows = _with_row_key(docs)
+    # Only keys are compared and joined; the texts move once, when the rows are picked.
+    others = rows.select("_row", "_row.doc_id").join(copies, "doc_id", "left_anti").select("_row")
+    kept = near_duplicates(rows, key="_row", only=others).where("_row = component_id")
+    picked = rows.join(kept.select(_as_row_key("_row")), "_row", "left_semi")
+    return picked.dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

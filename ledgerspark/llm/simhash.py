@@ -205,6 +205,7 @@ def near_duplicates(
     text: str = "text",
     words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """``key``, ``fingerprint`` (16 hex digits) and ``component_id`` per document.
 
@@ -214,8 +215,14 @@ def near_duplicates(
     any others.  Every row counts, also one that repeats a key or has none; a
     component in which no row has a key has a null ``component_id``.  Keys can be of
     any type that has an order, structs included.
+
+    ``only``, a table of one column, limits the work to documents with these keys.
+    They are picked after the fingerprints are taken, so no text is shuffled.
     """
-    hashed = materialize(fingerprints(documents, key, text, words), "fingerprints")
+    hashed = fingerprints(documents, key, text, words)
+    if only is not None:
+        hashed = hashed.join(only.toDF("key"), "key", "left_semi")
+    hashed = materialize(hashed, "fingerprints")
     groups = hashed.groupBy("fingerprint").agg(F.min("key").alias("_least"))
     components = connected_components(linked_fingerprints(groups, radius), "a", "b")
     linked = groups.join(components, F.col("fingerprint") == F.col("node"), "left").select(

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
+import re
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from ledgerspark.llm import simhash
 from ledgerspark.llm.decontaminate import benchmark_matches, tile
 from ledgerspark.llm.language_id import identify_language, language_profiles
 from ledgerspark.llm.quality import fit_quality_model, score_quality
 from ledgerspark.llm.quotes import link_quotations
+from ledgerspark.session import materialize
 
 SYLLABLES = {"en": "th ing er on wh ly ed".split(), "de": "sch ung ei pf keit ü z".split(), "el": "τι και μο ρα θη ς ν".split()}
 
@@ -278,3 +283,28 @@ def test_stages_tell_rows_with_one_id_apart(spark, folder):
     kept = [(3, first), (5, second), (None, third)]
     assert left("near-duplicates") == sorted([*kept, (None, item)], key=str)
     assert left("benchmark decontamination") == sorted([*kept, (5, first), (5, second)], key=str)
+
+
+def test_near_duplicates_shuffle_each_text_once(spark, folder, monkeypatch):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plans = []
+
+    def shuffles_of_text(frame):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            frame.explain("formatted")
+        # A grouping holds the texts that it keeps in columns named "first".
+        return len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\b(?:text|first)#", plan.getvalue()))
+
+    def noted(frame, purpose):
+        plans.append(shuffles_of_text(frame))
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(simhash, "materialize", noted)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables too large to broadcast
+    try:
+        plans.append(shuffles_of_text(corpus_pipeline.one_of_near_duplicates(spark, docs, folder)))
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(plans) > 2 and sum(plans) == 1
